@@ -23,14 +23,14 @@ from __future__ import annotations
 import uuid
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.functions.times import hours_ago
 from fleetpulse.operators.rollup import dedup_metrics, union_metrics
 from fleetpulse.schemas import METRIC, METRIC_COLUMNS, OBSERVATION, OBSERVATION_COLUMNS
-from fleetpulse.sources.tables import read_parquet
+from fleetpulse.sources.tables import path_exists, read_parquet
 
 DATE_COLUMN = "snapshot_date"
 RETENTION_HOURS = 168
@@ -75,17 +75,26 @@ class _DateTable:
     def count(self) -> int:
         return self.read_partitioned().count()
 
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
+
     def _dates(self, df: DataFrame) -> list[date]:
         # Distinct capture dates of a batch: a handful of values.
-        return [r[0] for r in df.select(F.to_date("snapshot_ts")).distinct().collect() if r[0] is not None]
+        row = df.agg(F.collect_set(F.to_date("snapshot_ts")).alias("d")).collect()[0]
+        return sorted(d for d in row["d"] if d is not None)
+
+    def _by_date(self, df: DataFrame) -> DataFrame:
+        # REBALANCE clusters rows by date so each date gets few files, and lets
+        # adaptive execution split a large date into several tasks.
+        return _with_date(df.select(*self.columns)).hint("rebalance", DATE_COLUMN)
 
     def _overwrite_dates(self, df: DataFrame) -> None:
         """Replace the date partitions that ``df`` has rows for."""
-        _with_date(df.select(*self.columns)).write.mode("overwrite") \
+        self._by_date(df).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COLUMN).parquet(self.path)
 
     def _append(self, df: DataFrame) -> None:
-        _with_date(df.select(*self.columns)).write.mode("append").partitionBy(DATE_COLUMN).parquet(self.path)
+        self._by_date(df).write.mode("append").partitionBy(DATE_COLUMN).parquet(self.path)
 
     def _drop_dates(self, dates: list[date]) -> None:
         """Empty whole date partitions with a static overwrite of no rows."""
@@ -112,41 +121,50 @@ class DetailStore(_DateTable):
     schema = OBSERVATION
     columns = OBSERVATION_COLUMNS
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.rows: int | None = None
+
     def append(self, batch: DataFrame, retain_hours: float = RETENTION_HOURS) -> bool:
         """Appends a batch of observations and applies retention.
 
         Rows of ingest keys already stored are skipped (replay-safe), as are
         rows already older than the retention cut-off. Returns False, writing
-        nothing, when the batch has no rows.
+        nothing, when the batch has no rows. ``rows`` then holds the table's
+        row count.
         """
-        batch = batch.select(*self.columns).persist()
-        try:
-            newest_new = batch.agg(F.max("snapshot_ts")).collect()[0][0]
-            if newest_new is None:
-                return False
-            stored = self.read_partitioned()
-            newest_old = stored.agg(F.max("snapshot_ts")).collect()[0][0]
-            newest = max(t for t in (newest_new, newest_old) if t is not None)
-            cutoff = hours_ago(F.lit(newest), retain_hours)
-            dates = self._dates(batch)
-            seen = stored.where(F.col(DATE_COLUMN).isin(dates)).select("ingest_key").distinct()
-            fresh = batch.where(F.col("snapshot_ts") >= cutoff).join(seen, "ingest_key", "left_anti")
-            self._append(fresh)
-            self.expire(retain_hours)
-            return True
-        finally:
-            batch.unpersist()
+        batch = batch.select(*self.columns)
+        stats = batch.agg(F.max("snapshot_ts").alias("hi"),
+                          F.collect_set(F.to_date("snapshot_ts")).alias("dates")).collect()[0]
+        if stats["hi"] is None:
+            return False
+        stored = self.read_partitioned()
+        newest_old = stored.agg(F.max("snapshot_ts")).collect()[0][0]
+        newest = max(t for t in (stats["hi"], newest_old) if t is not None)
+        cutoff = newest - timedelta(hours=retain_hours)
+        seen = stored.where(F.col(DATE_COLUMN).isin(list(stats["dates"]))).select("ingest_key").distinct()
+        fresh = batch.where(F.col("snapshot_ts") >= F.lit(cutoff)).join(seen, "ingest_key", "left_anti")
+        self._append(fresh)
+        self.expire(retain_hours, newest)
+        return True
 
-    def expire(self, retain_hours: float = RETENTION_HOURS) -> None:
-        """Removes rows older than the newest snapshot minus ``retain_hours``."""
+    def expire(self, retain_hours: float = RETENTION_HOURS, newest=None) -> None:
+        """Removes rows older than the newest snapshot minus ``retain_hours``.
+
+        Wholly expired dates are dropped; a date that straddles the cut-off is
+        rewritten with its remaining rows.
+        """
         stored = self.read_partitioned()
-        stats = stored.groupBy(DATE_COLUMN).agg(F.min("snapshot_ts").alias("lo"), F.max("snapshot_ts").alias("hi"))
-        # One row per stored date: a small, bounded listing.
-        per_date = stats.collect()
-        if not per_date:
+        if newest is None:
+            newest = stored.agg(F.max("snapshot_ts")).collect()[0][0]
+        if newest is None:
+            self.rows = 0
             return
-        newest = max(r["hi"] for r in per_date)
         cutoff = newest - timedelta(hours=retain_hours)
+        # One row per stored date: a small, bounded listing.
+        per_date = stored.groupBy(DATE_COLUMN).agg(
+            F.min("snapshot_ts").alias("lo"), F.max("snapshot_ts").alias("hi"),
+            F.count_if(F.col("snapshot_ts") >= F.lit(cutoff)).alias("kept")).collect()
         expired = [r[DATE_COLUMN] for r in per_date if r["hi"] < cutoff]
         straddling = [r[DATE_COLUMN] for r in per_date if r["lo"] < cutoff <= r["hi"]]
         if straddling:
@@ -155,6 +173,7 @@ class DetailStore(_DateTable):
             kept = stored.where(F.col(DATE_COLUMN).isin(straddling) & (F.col("snapshot_ts") >= F.lit(cutoff)))
             self._overwrite_dates(kept)
         self._drop_dates(expired)
+        self.rows = sum(r["kept"] for r in per_date)
 
 
 class MetricStore(_DateTable):
@@ -163,23 +182,42 @@ class MetricStore(_DateTable):
     schema = METRIC
     columns = METRIC_COLUMNS
 
-    def upsert(self, new: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.rows: int | None = None
+
+    def upsert(self, new: DataFrame, dates: list[date] | None = None) -> None:
         """Merges new rows, keeping the last-written row per metric key.
 
-        Only the dates the new rows touch are read and rewritten; running the
-        same upsert again changes nothing.
+        Only the dates the new rows touch (``dates``, found from the rows when
+        not given) are read and rewritten; running the same upsert again
+        changes nothing. The rows replaced and written are counted inside the
+        write job itself, so ``rows`` stays current without a count job.
         """
         new = new.select(*self.columns)
-        dates = self._dates(new)
+        dates = dates if dates is not None else self._dates(new)
         if not dates:
             return
-        stored = self.read_partitioned().where(F.col(DATE_COLUMN).isin(dates)).select(*self.columns)
-        self._overwrite_dates(dedup_metrics(union_metrics(stored, new)))
+        if self.rows is None:
+            self.rows = self.count() if self.exists() else 0
+        before, after = Observation(), Observation()
+        stored = self.read_partitioned().where(F.col(DATE_COLUMN).isin(dates)).select(*self.columns) \
+            .observe(before, F.count(F.lit(1)).alias("n"))
+        merged = dedup_metrics(union_metrics(stored, new)).observe(after, F.count(F.lit(1)).alias("n"))
+        self._overwrite_dates(merged)
+        self.rows += after.get["n"] - before.get["n"]
 
     def load(self, history: DataFrame) -> None:
-        """Upserts a whole history (also the way to create the store)."""
-        self.upsert(history)
+        """Upserts a whole history; into a new store it is a plain write."""
+        if self.exists():
+            self.upsert(history)
+            return
+        written = Observation()
+        self._append(dedup_metrics(history.select(*self.columns)).observe(written, F.count(F.lit(1)).alias("n")))
+        self.rows = written.get["n"]
 
     def deduplicate(self) -> None:
         """Rewrites every date so the stored table holds one row per key."""
-        self._overwrite_dates(dedup_metrics(self.read()))
+        written = Observation()
+        self._overwrite_dates(dedup_metrics(self.read()).observe(written, F.count(F.lit(1)).alias("n")))
+        self.rows = written.get["n"]

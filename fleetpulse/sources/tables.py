@@ -22,14 +22,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the Hadoop file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+    except AttributeError:
+        try:
+            spark.read.format("binaryFile").load(path).limit(0).collect()
+            return True
+        except AnalysisException:
+            return False
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parquet with a declared schema; a missing path gives an empty frame."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,13 +76,8 @@ def read_carriers_json(spark: SparkSession, path: str) -> DataFrame:
     Returns (carrier_id bigint, name string); a missing file is empty.
     """
     schema = T.StructType([T.StructField("value", T.StringType())])
-    try:
-        text = spark.read.text(path, wholetext=True)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            text = spark.createDataFrame([], schema)
-        else:
-            raise
+    text = spark.read.text(path, wholetext=True) if path_exists(spark, path) \
+        else spark.createDataFrame([], schema)
     entries = text.select(F.explode(F.from_json("value", "map<string,string>")).alias("k", "name"))
     return entries.select(F.col("k").try_cast("bigint").alias("carrier_id"), "name") \
         .where(F.col("carrier_id").isNotNull())
