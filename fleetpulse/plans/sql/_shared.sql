@@ -83,4 +83,16 @@ latest_route AS (
 route_rows AS (
   SELECT r.route, r.carrier_id, coalesce(n.name, 'Op ' || r.carrier_id) AS carrier_label, r.total, r.moving,
          r.not_moving, r.pct_moving, r.snapshot_ts
-  FROM latest_route r LEFT JOIN names n USING (carrier_id))
+  FROM latest_route r LEFT JOIN names n USING (carrier_id)),
+inferred AS (
+  SELECT i.carrier_id, coalesce(w.name, 'Carrier ' || i.carrier_id) AS name
+  FROM (SELECT DISTINCT carrier_id FROM detail) i
+  LEFT JOIN (
+    SELECT carrier_id, name FROM (
+      SELECT p.carrier_id, c.name, count(*) AS votes, min(p.first) AS first
+      FROM (SELECT carrier_id, route, min((ingest_key, pos)) AS first FROM detail GROUP BY carrier_id, route) p
+      JOIN clean_catalog c
+        ON regexp_replace(p.route, '^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$', '', 'g') = c.code
+      GROUP BY p.carrier_id, c.name)
+    QUALIFY row_number() OVER (PARTITION BY carrier_id ORDER BY votes DESC, first) = 1) w
+  USING (carrier_id))

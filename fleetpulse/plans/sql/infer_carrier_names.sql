@@ -1,7 +1 @@
-, pairs AS (SELECT carrier_id, route, min((ingest_key, pos)) AS first FROM detail GROUP BY carrier_id, route),
-votes AS (SELECT p.carrier_id, c.name, count(*) AS votes, min(p.first) AS first FROM pairs p
-          JOIN clean_catalog c ON regexp_replace(p.route, '^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$', '', 'g') = c.code
-          GROUP BY p.carrier_id, c.name),
-winners AS (SELECT carrier_id, name FROM votes QUALIFY row_number() OVER (PARTITION BY carrier_id ORDER BY votes DESC, first) = 1)
-SELECT i.carrier_id, coalesce(w.name, 'Carrier ' || i.carrier_id) AS name
-FROM (SELECT DISTINCT carrier_id FROM detail) i LEFT JOIN winners w USING (carrier_id)
+SELECT carrier_id, name FROM inferred
