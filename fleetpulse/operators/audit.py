@@ -26,7 +26,7 @@ def envelope_audit(envelopes: DataFrame, classified: DataFrame) -> DataFrame:
     base = envelopes.select(
         "ingest_key", "fecha_consulta", "landed_at", snap.alias("snapshot_ts"),
         F.when(F.col("posiciones").isNull(), F.lit(0)).otherwise(F.size("posiciones")).alias("n_strings"),
-        F.sha2(F.to_json(F.col("posiciones")), 256).alias("_digest"),
+        F.coalesce(F.sha2(F.to_json(F.col("posiciones")), 256), F.lit("")).alias("_digest"),
         F.col("posiciones").isNull().alias("_null_list"),
     )
     first = base.where(F.col("fecha_consulta").isNotNull()).groupBy("fecha_consulta", "_null_list", "_digest") \
