@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 # hexadecimal floats and Java suffixes such as 5d that a bare cast accepts.
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
+# The characters such a decimal may hold: digits, sign, point, exponent mark
+# and the white space the pattern allows at either end.
+DECIMAL_CHARS = "0123456789+-.eE \t\n\x0b\f\r"
+
 
 def strict_double(text: Column) -> Column:
     """Text to double, or null unless it is a finite plain decimal.
 
-    ``1e999`` matches the pattern but overflows to infinity, so the result is
-    checked for finiteness as well.
+    Equivalent to matching ``DECIMAL_PATTERN`` before the cast, but cheaper:
+    a text made only of ``DECIMAL_CHARS`` that the cast accepts is always of
+    that shape, so a character check replaces the regular expression.
+    ``1e999`` casts to infinity and is rejected by the finiteness test.
     """
     value = text.try_cast("double")
-    ok = text.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
+    ok = (F.translate(text, DECIMAL_CHARS, "") == F.lit("")) & (F.abs(value) < F.lit(float("inf")))
     return F.when(ok, value)
 
 
@@ -45,8 +51,8 @@ def round_like_python_1(value: Column) -> Column:
     ``round(x, 1)`` does; ``round``/``bround`` go through the shortest decimal
     text and differ on values such as 0.15.
     """
-    text = F.regexp_replace(F.format_number(value, 1), ",", "")
-    return F.when(value.isNotNull(), text.try_cast("double"))
+    # A DecimalFormat pattern without grouping: half-even on the exact value.
+    return F.call_function("format_number", value, F.lit("0.0")).try_cast("double")
 
 
 def pct_one_decimal(part: Column, whole: Column) -> Column:

@@ -39,32 +39,37 @@ def parse_gps_time(text: Column) -> Column:
     return _make(text.rlike(GPS_PATTERN), p[2], p[1], p[0], p[3], p[4], p[5])
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Seconds since 1970-01-01 00:00 of a naive timestamp, exact (decimal)."""
-    days = F.datediff(F.to_date(ts), F.lit(_EPOCH_DATE).cast("date")).cast("decimal(20,6)")
-    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("decimal(20,6)") \
-        + F.date_part(F.lit("SECOND"), ts).cast("decimal(20,6)")
-    return days * F.lit(86400) + clock
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a naive timestamp, exact (bigint)."""
+    days = F.datediff(F.to_date(ts), F.lit(_EPOCH_DATE).cast("date")).cast("bigint")
+    minutes = days * F.lit(1440) + F.hour(ts) * F.lit(60) + F.minute(ts)
+    second_micros = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
+    return minutes * F.lit(60_000_000) + second_micros
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """(end - start) in seconds, exact (decimal)."""
-    return epoch_seconds(end) - epoch_seconds(start)
+def micros_between(start: Column, end: Column) -> Column:
+    """(end - start) in microseconds, exact."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def minutes_between(start: Column, end: Column) -> Column:
     """(end - start) in minutes as a double."""
-    return seconds_between(start, end).cast("double") / F.lit(60.0)
+    return micros_between(start, end).cast("double") / F.lit(60_000_000.0)
 
 
 def whole_minutes_between(start: Column, end: Column) -> Column:
     """(end - start) in whole minutes, truncated toward zero."""
-    return (seconds_between(start, end) / F.lit(60)).cast("bigint")
+    return _div(micros_between(start, end), 60_000_000)
+
+
+def _div(value: Column, by: int) -> Column:
+    # Integral division truncating toward zero.
+    return F.when(value >= 0, F.floor(value / F.lit(by))).otherwise(-F.floor(-value / F.lit(by))).cast("bigint")
 
 
 def epoch_hour(ts: Column) -> Column:
     """Whole hours since 1970-01-01 of a naive timestamp (floor)."""
-    return F.floor(epoch_seconds(ts) / F.lit(3600)).cast("bigint")
+    return F.floor(epoch_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
 
 
 def hours_ago(ts: Column | str, hours: float) -> Column:
