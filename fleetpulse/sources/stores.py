@@ -20,10 +20,11 @@ assumed: dynamic overwrite is atomic per job, not for concurrent writers.
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,7 @@ from fleetpulse.schemas import METRIC, METRIC_COLUMNS, OBSERVATION, OBSERVATION_
 from fleetpulse.sources.tables import path_exists, read_parquet
 
 DATE_COLUMN = "snapshot_date"
+_DATE_DIR = re.compile(DATE_COLUMN + r"=(\d{4}-\d{2}-\d{2})")
 RETENTION_HOURS = 168
 
 
@@ -75,6 +77,16 @@ class _DateTable:
     def count(self) -> int:
         return self.read_partitioned().count()
 
+    def date_path(self, d: date) -> str:
+        return f"{self.path}/{DATE_COLUMN}={d.isoformat()}"
+
+    def read_dates(self, dates) -> DataFrame:
+        """Rows of the given dates, listing only those partition folders."""
+        paths = [self.date_path(d) for d in sorted(set(dates)) if path_exists(self.spark, self.date_path(d))]
+        if not paths:
+            return self.spark.createDataFrame([], _partition_schema(self.schema))
+        return self.spark.read.schema(_partition_schema(self.schema)).option("basePath", self.path).parquet(*paths)
+
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
@@ -116,7 +128,13 @@ class _DateTable:
 
 
 class DetailStore(_DateTable):
-    """Rolling table of observations, partitioned by capture date."""
+    """Rolling table of observations, partitioned by capture date.
+
+    Maintenance reads only what a cycle needs: the date partitions come from
+    the file listing, the newest snapshot from the newest date alone, and
+    expiry looks only at the one date that can straddle the cut-off. The row
+    count after a cycle comes from Parquet footers, not column data.
+    """
 
     schema = OBSERVATION
     columns = OBSERVATION_COLUMNS
@@ -125,6 +143,24 @@ class DetailStore(_DateTable):
         super().__init__(spark, path)
         self.rows: int | None = None
 
+    def dates(self) -> list[date]:
+        """Stored capture dates, from the file listing alone."""
+        if not self.exists():
+            return []
+        files = self.read_partitioned().inputFiles()
+        found = {m.group(1) for m in (_DATE_DIR.search(f) for f in files) if m}
+        return sorted(date.fromisoformat(d) for d in found)
+
+    def newest(self, dates: list[date] | None = None):
+        """The newest stored snapshot, read from the newest date partition."""
+        dates = self.dates() if dates is None else dates
+        if not dates:
+            return None
+        return self.read_dates([dates[-1]]).agg(F.max("snapshot_ts")).collect()[0][0]
+
+    def _count(self) -> int:
+        return self.count() if self.exists() else 0
+
     def append(self, batch: DataFrame, retain_hours: float = RETENTION_HOURS) -> bool:
         """Appends a batch of observations and applies retention.
 
@@ -138,42 +174,42 @@ class DetailStore(_DateTable):
                           F.collect_set(F.to_date("snapshot_ts")).alias("dates")).collect()[0]
         if stats["hi"] is None:
             return False
-        stored = self.read_partitioned()
-        newest_old = stored.agg(F.max("snapshot_ts")).collect()[0][0]
+        stored_dates = self.dates()
+        newest_old = self.newest(stored_dates)
         newest = max(t for t in (stats["hi"], newest_old) if t is not None)
         cutoff = newest - timedelta(hours=retain_hours)
-        seen = stored.where(F.col(DATE_COLUMN).isin(list(stats["dates"]))).select("ingest_key").distinct()
-        fresh = batch.where(F.col("snapshot_ts") >= F.lit(cutoff)).join(seen, "ingest_key", "left_anti")
+        touched = [d for d in stats["dates"] if d in set(stored_dates)]
+        fresh = batch.where(F.col("snapshot_ts") >= F.lit(cutoff))
+        if touched:
+            seen = self.read_dates(touched).select("ingest_key").distinct()
+            fresh = fresh.join(seen, "ingest_key", "left_anti")
         self._append(fresh)
         self.expire(retain_hours, newest)
+        # A count needs no column data: Parquet footers give it.
+        self.rows = self._count()
         return True
 
     def expire(self, retain_hours: float = RETENTION_HOURS, newest=None) -> None:
         """Removes rows older than the newest snapshot minus ``retain_hours``.
 
-        Wholly expired dates are dropped; a date that straddles the cut-off is
-        rewritten with its remaining rows.
+        Dates before the cut-off's date are wholly expired and dropped; the
+        cut-off's own date is rewritten with its remaining rows when it holds
+        expired ones.
         """
-        stored = self.read_partitioned()
-        if newest is None:
-            newest = stored.agg(F.max("snapshot_ts")).collect()[0][0]
+        dates = self.dates()
+        newest = newest if newest is not None else self.newest(dates)
         if newest is None:
-            self.rows = 0
             return
         cutoff = newest - timedelta(hours=retain_hours)
-        # One row per stored date: a small, bounded listing.
-        per_date = stored.groupBy(DATE_COLUMN).agg(
-            F.min("snapshot_ts").alias("lo"), F.max("snapshot_ts").alias("hi"),
-            F.count_if(F.col("snapshot_ts") >= F.lit(cutoff)).alias("kept")).collect()
-        expired = [r[DATE_COLUMN] for r in per_date if r["hi"] < cutoff]
-        straddling = [r[DATE_COLUMN] for r in per_date if r["lo"] < cutoff <= r["hi"]]
-        if straddling:
-            # Dynamic overwrite stages the new files and swaps the partitions
-            # only at job commit, so reading the same partitions is safe.
-            kept = stored.where(F.col(DATE_COLUMN).isin(straddling) & (F.col("snapshot_ts") >= F.lit(cutoff)))
-            self._overwrite_dates(kept)
+        expired = [d for d in dates if d < cutoff.date()]
+        if cutoff.date() in dates:
+            edge = self.read_dates([cutoff.date()])
+            old = edge.where(F.col("snapshot_ts") < F.lit(cutoff)).count()
+            if old:
+                # Dynamic overwrite stages the new files and swaps the partition
+                # only at job commit, so reading the same partition is safe.
+                self._overwrite_dates(edge.where(F.col("snapshot_ts") >= F.lit(cutoff)))
         self._drop_dates(expired)
-        self.rows = sum(r["kept"] for r in per_date)
 
 
 class MetricStore(_DateTable):
@@ -191,8 +227,8 @@ class MetricStore(_DateTable):
 
         Only the dates the new rows touch (``dates``, found from the rows when
         not given) are read and rewritten; running the same upsert again
-        changes nothing. The rows replaced and written are counted inside the
-        write job itself, so ``rows`` stays current without a count job.
+        changes nothing. ``rows`` then holds the table's row count, read from
+        Parquet footers.
         """
         new = new.select(*self.columns)
         dates = dates if dates is not None else self._dates(new)
@@ -200,24 +236,20 @@ class MetricStore(_DateTable):
             return
         if self.rows is None:
             self.rows = self.count() if self.exists() else 0
-        before, after = Observation(), Observation()
-        stored = self.read_partitioned().where(F.col(DATE_COLUMN).isin(dates)).select(*self.columns) \
-            .observe(before, F.count(F.lit(1)).alias("n"))
-        merged = dedup_metrics(union_metrics(stored, new)).observe(after, F.count(F.lit(1)).alias("n"))
-        self._overwrite_dates(merged)
-        self.rows += after.get["n"] - before.get["n"]
+        stored = self.read_dates(dates).select(*self.columns)
+        before = stored.count()
+        self._overwrite_dates(dedup_metrics(union_metrics(stored, new)))
+        self.rows += self.read_dates(dates).count() - before
 
     def load(self, history: DataFrame) -> None:
         """Upserts a whole history; into a new store it is a plain write."""
         if self.exists():
             self.upsert(history)
             return
-        written = Observation()
-        self._append(dedup_metrics(history.select(*self.columns)).observe(written, F.count(F.lit(1)).alias("n")))
-        self.rows = written.get["n"]
+        self._append(dedup_metrics(history.select(*self.columns)))
+        self.rows = self.count()
 
     def deduplicate(self) -> None:
         """Rewrites every date so the stored table holds one row per key."""
-        written = Observation()
-        self._overwrite_dates(dedup_metrics(self.read()).observe(written, F.count(F.lit(1)).alias("n")))
-        self.rows = written.get["n"]
+        self._overwrite_dates(dedup_metrics(self.read()))
+        self.rows = self.count()
