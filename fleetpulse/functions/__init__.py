@@ -9,12 +9,12 @@ from fleetpulse.functions.times import (
     hours_ago,
 )
 from fleetpulse.functions.labels import (
-    label_id_name, label_short, label_long, state_color, hour_text,
+    label_id_name, label_short, label_long, label_to_id, state_color, hour_text,
 )
 
 __all__ = [
     "strict_double", "truncate_to_long", "round_half_even_1", "round_like_python_1",
     "pct_one_decimal", "parse_capture_time", "parse_gps_time", "minutes_between",
     "whole_minutes_between", "hours_ago", "label_id_name", "label_short", "label_long",
-    "state_color", "hour_text",
+    "label_to_id", "state_color", "hour_text",
 ]

@@ -23,6 +23,11 @@ def label_id_name(carrier_id: Column, name: Column) -> Column:
     return F.concat(carrier_id.cast("string"), F.lit(" - "), F.coalesce(name, F.lit(UNKNOWN_NAME)))
 
 
+def label_to_id(label: Column) -> Column:
+    """The carrier id of an ``"{id} - {name}"`` label (null when not one)."""
+    return F.split_part(label, F.lit(" - "), F.lit(1)).try_cast("bigint")
+
+
 def label_short(carrier_id: Column, name: Column) -> Column:
     """The name, or ``"Op {id}"`` when it is missing."""
     return F.coalesce(name, F.concat(F.lit(SHORT_PREFIX), carrier_id.cast("string")))

@@ -47,6 +47,11 @@ def filter_carriers(metrics: DataFrame, carrier_ids=()) -> DataFrame:
     return metrics.where(F.col("carrier_id").isin(ids)) if ids else metrics
 
 
+def filter_min_fleet(metrics: DataFrame, n: int = MIN_FLEET) -> DataFrame:
+    """Rows of at least ``n`` vehicles."""
+    return metrics.where(F.col("total") >= n)
+
+
 def dashboard_filter(metrics: DataFrame, as_of, hours: float = DEFAULT_LOOKBACK_HOURS,
                      carrier_ids=(), level: str | None = None) -> DataFrame:
     """The dashboard's shared filter: look-back, carrier selection, level."""
@@ -63,6 +68,20 @@ def with_names(df: DataFrame, carriers: DataFrame) -> DataFrame:
     return df.join(carriers.select("carrier_id", "name"), "carrier_id", "left")
 
 
+LABEL_STYLES = {"id_name": label_id_name, "short": label_short, "long": label_long}
+
+
+def label_carriers(df: DataFrame, carriers: DataFrame, style: str = "id_name", out: str = "label") -> DataFrame:
+    """Adds a carrier label column in one of three styles.
+
+    ``id_name``: ``"{id} - {name}"`` or ``Unknown``; ``short``: the name or
+    ``Op {id}``; ``long``: the name or ``Carrier {id}``.
+    """
+    make = LABEL_STYLES[style]
+    named = df.join(carriers.select("carrier_id", F.col("name").alias("_name")), "carrier_id", "left")
+    return named.withColumn(out, make(F.col("carrier_id"), F.col("_name"))).drop("_name")
+
+
 def fleet_kpis(metrics: DataFrame, as_of, hours: float = DEFAULT_LOOKBACK_HOURS, carrier_ids=()) -> DataFrame:
     """Fleet headline figures over each carrier's latest row in the look-back.
 
@@ -137,7 +156,7 @@ def top_routes_by_activity(metrics: DataFrame, carriers: DataFrame, as_of,
     """The k routes with the highest moving share among rows of at least
     ``min_fleet`` vehicles. The fleet filter comes before the latest-row
     pick, so a route that shrank is ranked on its last qualifying row."""
-    eligible = dashboard_filter(metrics, as_of, hours, carrier_ids).where(F.col("total") >= min_fleet)
+    eligible = filter_min_fleet(dashboard_filter(metrics, as_of, hours, carrier_ids), min_fleet)
     return _top(_route_rows(latest_per_route(eligible), carriers), "pct_moving", k)
 
 

@@ -36,6 +36,21 @@ def snapshot_metrics(obs: DataFrame) -> DataFrame:
     return derive_ratios(grouped.withColumn("level", level)).select(*METRIC_COLUMNS)
 
 
+def carrier_metrics(obs: DataFrame) -> DataFrame:
+    """Carrier-level rows of ``snapshot_metrics``."""
+    return filter_level(snapshot_metrics(obs), LEVEL_CARRIER)
+
+
+def route_metrics(obs: DataFrame) -> DataFrame:
+    """Carrier-route rows of ``snapshot_metrics``."""
+    return filter_level(snapshot_metrics(obs), LEVEL_ROUTE)
+
+
+def union_levels(carrier_rows: DataFrame, route_rows: DataFrame) -> DataFrame:
+    """Bag union of the two roll-up levels, aligned by column name."""
+    return carrier_rows.select(*METRIC_COLUMNS).unionByName(route_rows.select(*METRIC_COLUMNS))
+
+
 def derive_ratios(counts: DataFrame) -> DataFrame:
     """Adds not_moving = total - moving and pct_moving with one decimal."""
     return counts.withColumns({

@@ -70,6 +70,20 @@ def read_route_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, ROUTE_CATALOG_TABLE), ROUTE_CATALOG)
 
 
+def read_route_catalog_file(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """A route catalog exported from the workbook, as CSV (with a header) or Parquet.
+
+    A CSV export has the columns ``row_no``, ``SERVICIO_DECO``, ``CLI_DSC``
+    (names matched case-insensitively); every cell is read as text first so a
+    code such as ``007`` keeps its zeros.
+    """
+    if fmt == "parquet":
+        return read_parquet(spark, path, ROUTE_CATALOG)
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in ROUTE_CATALOG.fields])
+    raw = spark.read.format(fmt).option("header", True).schema(text).load(path)
+    return raw.select(F.col("row_no").try_cast("bigint").alias("row_no"), "servicio_deco", "cli_dsc")
+
+
 def read_carriers_json(spark: SparkSession, path: str) -> DataFrame:
     """A carrier dimension stored as one JSON object ``{"id": "name", ...}``.
 

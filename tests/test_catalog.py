@@ -43,3 +43,12 @@ def test_name_drift(spark):
                                      "carrier_id bigint, name string")
     got = sorted(tuple(r) for r in carrier_name_drift(inferred, stored).collect())
     assert got == [(2, "east", "East"), (3, None, "Carrier 3"), (4, None, "X")]
+
+
+def test_catalog_from_csv(spark, scratch):
+    from fleetpulse.sources.tables import read_route_catalog_file
+    path = f"{scratch}/catalog.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("row_no,SERVICIO_DECO,CLI_DSC\n1,007,Norte\n2, 007 ,Sur\n")
+    got = {r.code: r.name for r in clean_route_catalog(read_route_catalog_file(spark, path)).collect()}
+    assert got == {"007": "Sur"}

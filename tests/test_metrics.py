@@ -113,3 +113,17 @@ def test_dedup_keeps_last_write_and_collapses_repeats(spark):
     assert got == {("carrier", None, 5, "a"), ("route", "", 1, "a"), ("route", None, 4, "b")}
     again = dedup_metrics(dedup_metrics(spark.createDataFrame(rows, METRIC)))
     assert again.count() == 3
+
+
+def test_label_styles_and_inverse(spark, metrics, names):
+    from fleetpulse.functions.labels import label_to_id
+    ids = metrics.select("carrier_id").distinct()
+    got = {r.carrier_id: r.label for r in views.label_carriers(ids, names, "long").collect()}
+    assert got == {1: "North Line", 2: "Carrier 2"}
+    back = views.label_carriers(ids, names).select(label_to_id(F.col("label")).alias("id"), "carrier_id").collect()
+    assert all(r.id == r.carrier_id for r in back)
+
+
+def test_level_helpers(obs):
+    from fleetpulse.operators.rollup import carrier_metrics, route_metrics, union_levels
+    assert union_levels(carrier_metrics(obs), route_metrics(obs)).count() == 11

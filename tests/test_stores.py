@@ -79,3 +79,13 @@ def test_carrier_json_round_trip(spark, scratch):
     back = {r.carrier_id: r.name for r in read_carriers_json(spark, path).collect()}
     assert back == {2: "Alpha ", 3: "", 10: "Vía Ñandú"}
     assert read_carriers_json(spark, f"{scratch}/missing").count() == 0
+
+
+def test_cycle_without_observations_writes_nothing(spark, scratch):
+    from fleetpulse.plans.cycle import run_cycle
+    detail = DetailStore(spark, f"{scratch}/detail")
+    metrics = MetricStore(spark, f"{scratch}/metrics")
+    result = run_cycle(observations(spark, SMALL_FLEET).limit(0), detail, metrics)
+    assert not result.ok and not detail.exists() and not metrics.exists()
+    result = run_cycle(observations(spark, SMALL_FLEET), detail, metrics)
+    assert result.ok and (result.observations, result.detail_rows, result.metric_rows) == (8, 8, 11)
