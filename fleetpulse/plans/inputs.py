@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators.activity import apply_retention
+from fleetpulse.operators.activity import apply_retention, newest_snapshot
 from fleetpulse.operators.parsing import classify_positions, parse_positions
 from fleetpulse.operators.rollup import dedup_metrics, snapshot_metrics
 from fleetpulse.sources.tables import (
@@ -33,6 +33,18 @@ def detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_retention(observations(spark, tables_dir))
 
 
+def detail_and_newest(spark: SparkSession, tables_dir: str):
+    """The detail table and its newest snapshot as one shared scalar subquery.
+
+    Retention keeps the newest row, so the feed's newest snapshot is also the
+    detail table's; windows on the detail table reuse it instead of nesting a
+    second subquery.
+    """
+    obs = observations(spark, tables_dir)
+    newest = newest_snapshot(obs)
+    return apply_retention(obs, newest=newest), newest
+
+
 def feed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot metrics of every delivered envelope."""
     return snapshot_metrics(observations(spark, tables_dir))
