@@ -150,11 +150,18 @@ def route_hourly_profile(metrics: DataFrame) -> DataFrame:
         F.avg("total").alias("vehicles_mean"))
 
 
-def approx_daily_vehicles(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct plates per capture day and carrier (HyperLogLog++,
-    relative standard deviation ``rsd``); mergeable, so it is partial on the map side."""
+def approx_daily_vehicles(obs: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct plates per capture day and carrier.
+
+    A DataSketches HLL sketch per group: mergeable, so the aggregation is
+    partial on the map side and only sketches are shuffled. Small groups are
+    counted exactly (the sketch keeps a list of hashes until it fills), and
+    with ``lg_config_k = 16`` the relative standard error of large groups is
+    about 0.4%.
+    """
+    sketch = F.hll_sketch_agg("vehicle_id", lg_config_k)
     return obs.groupBy(F.to_date("snapshot_ts").alias("day"), "carrier_id").agg(
-        F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("vehicles_est"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("vehicles_est"))
 
 
 def speed_quantiles(obs: DataFrame, accuracy: int = 10_000) -> DataFrame:

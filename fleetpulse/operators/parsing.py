@@ -40,10 +40,12 @@ def _rebalanced(envelopes: DataFrame) -> DataFrame:
     """
     if envelopes.isStreaming:
         return envelopes
-    slots = envelopes.sparkSession.sparkContext.defaultParallelism
-    if envelopes.rdd.getNumPartitions() < slots:
-        return envelopes.repartition(slots)
-    return envelopes
+    try:
+        slots = envelopes.sparkSession.sparkContext.defaultParallelism
+        splits = envelopes.rdd.getNumPartitions()
+    except Exception:
+        return envelopes  # no RDD view (a remote session): keep the scan as split
+    return envelopes.repartition(slots) if splits < slots else envelopes
 
 
 def explode_positions(envelopes: DataFrame) -> DataFrame:
