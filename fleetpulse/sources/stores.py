@@ -1,14 +1,15 @@
 """The two persistent tables: the rolling detail table and the metric history.
 
 Both are plain Parquet datasets partitioned by capture date
-(``snapshot_date``), so every maintenance step touches only the dates it
-needs:
-
-* The **detail table** receives each batch's observations by append. A
-  batch whose ingest keys are already stored adds nothing, so replaying a
-  batch is idempotent. After each append, rows older than the newest
-  snapshot minus the retention period expire: wholly expired dates are
-  dropped and the one date that straddles the cut-off is rewritten.
+(``snapshot_date``), so every maintenance step touches only the partitions
+it needs:
+
+* The **detail table** is partitioned by capture date and hour, and receives
+  each batch's observations by append. A batch whose ingest keys are already
+  stored adds nothing, so replaying a batch is idempotent. After each
+  append, rows older than the newest snapshot minus the retention period
+  expire: wholly expired hours are dropped and the one hour that straddles
+  the cut-off is rewritten, so a cycle never rewrites more than an hour.
 * The **metric history** is upserted: the touched dates are read, merged
   with the new rows keeping the last-written row per metric key, and
   written back with dynamic partition overwrite. Nothing expires.
@@ -34,8 +35,9 @@ from fleetpulse.schemas import METRIC, METRIC_COLUMNS, OBSERVATION, OBSERVATION_
 from fleetpulse.sources.tables import path_exists, read_parquet
 
 DATE_COLUMN = "snapshot_date"
-_DATE_DIR = re.compile(DATE_COLUMN + r"=(\d{4}-\d{2}-\d{2})")
+HOUR_COLUMN = "snapshot_hour"
 RETENTION_HOURS = 168
+_SLOT_DIR = re.compile(DATE_COLUMN + r"=(\d{4}-\d{2}-\d{2})(?:/" + HOUR_COLUMN + r"=(\d+))?")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -51,115 +53,127 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/fleetpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _with_date(df: DataFrame) -> DataFrame:
-    return df.withColumn(DATE_COLUMN, F.to_date("snapshot_ts"))
+_PARTITION_TYPES = {DATE_COLUMN: T.DateType(), HOUR_COLUMN: T.IntegerType()}
+_PARTITION_VALUES = {DATE_COLUMN: lambda: F.to_date("snapshot_ts"), HOUR_COLUMN: lambda: F.hour("snapshot_ts")}
 
 
-def _partition_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(DATE_COLUMN, T.DateType())])
+class _PartitionedTable:
+    """A Parquet table partitioned by capture date (and, optionally, hour)."""
 
-
-class _DateTable:
     schema: T.StructType
     columns: list[str]
+    partitions: tuple[str, ...] = (DATE_COLUMN,)
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.rows: int | None = None
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField(c, _PARTITION_TYPES[c]) for c in self.partitions])
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The table's rows, without the partition column."""
+        """The table's rows, without the partition columns."""
         return self.read_partitioned().select(*self.columns)
 
     def read_partitioned(self) -> DataFrame:
-        return read_parquet(self.spark, self.path, _partition_schema(self.schema))
+        return read_parquet(self.spark, self.path, self.stored_schema)
 
     def count(self) -> int:
-        return self.read_partitioned().count()
-
-    def date_path(self, d: date) -> str:
-        return f"{self.path}/{DATE_COLUMN}={d.isoformat()}"
-
-    def read_dates(self, dates) -> DataFrame:
-        """Rows of the given dates, listing only those partition folders."""
-        paths = [self.date_path(d) for d in sorted(set(dates)) if path_exists(self.spark, self.date_path(d))]
+        """Row count; Parquet footers give it without reading column data."""
+        return self.read_partitioned().count() if self.exists() else 0
+
+    def _slot_path(self, slot: tuple) -> str:
+        parts = [f"{DATE_COLUMN}={slot[0].isoformat()}"] + [f"{HOUR_COLUMN}={h}" for h in slot[1:]]
+        return "/".join([self.path] + parts)
+
+    def read_slots(self, slots) -> DataFrame:
+        """Rows of the given partitions (a date, or a date and hour), listing
+        only those folders."""
+        paths = [self._slot_path(s) for s in sorted(set(slots))]
+        paths = [p for p in paths if path_exists(self.spark, p)]
         if not paths:
-            return self.spark.createDataFrame([], _partition_schema(self.schema))
-        return self.spark.read.schema(_partition_schema(self.schema)).option("basePath", self.path).parquet(*paths)
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
-    def _dates(self, df: DataFrame) -> list[date]:
-        # Distinct capture dates of a batch: a handful of values.
-        row = df.agg(F.collect_set(F.to_date("snapshot_ts")).alias("d")).collect()[0]
-        return sorted(d for d in row["d"] if d is not None)
-
-    def _by_date(self, df: DataFrame) -> DataFrame:
-        # REBALANCE clusters rows by date so each date gets few files, and lets
-        # adaptive execution split a large date into several tasks.
-        return _with_date(df.select(*self.columns)).hint("rebalance", DATE_COLUMN)
+            return self.spark.createDataFrame([], self.stored_schema)
+        return self.spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(*paths)
 
-    def _overwrite_dates(self, df: DataFrame) -> None:
-        """Replace the date partitions that ``df`` has rows for."""
-        self._by_date(df).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COLUMN).parquet(self.path)
+    def slots(self) -> list[tuple]:
+        """Stored partitions as (date[, hour]) tuples, from the file listing alone."""
+        if not self.exists():
+            return []
+        found = set()
+        for f in self.read_partitioned().inputFiles():
+            m = _SLOT_DIR.search(f)
+            if m:
+                d = date.fromisoformat(m.group(1))
+                found.add((d, int(m.group(2))) if len(self.partitions) > 1 and m.group(2) else (d,))
+        return sorted(found)
+
+    def _batch_stats(self, df: DataFrame):
+        # Distinct partitions of a batch (a handful of values) and its newest snapshot.
+        values = F.struct(*[_PARTITION_VALUES[c]().alias(c) for c in self.partitions])
+        row = df.agg(F.collect_set(values).alias("s"), F.max("snapshot_ts").alias("hi")).collect()[0]
+        return sorted(tuple(v) for v in row["s"] if v[0] is not None), row["hi"]
+
+    def _slots_of(self, df: DataFrame) -> list[tuple]:
+        return self._batch_stats(df)[0]
+
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        # REBALANCE clusters rows by partition so each gets few files, and lets
+        # adaptive execution split a large partition into several tasks.
+        cols = df.select(*self.columns).withColumns({c: _PARTITION_VALUES[c]() for c in self.partitions})
+        return cols.hint("rebalance", *self.partitions)
+
+    def _overwrite(self, df: DataFrame) -> None:
+        """Replace the partitions that ``df`` has rows for."""
+        self._clustered(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(*self.partitions).parquet(self.path)
 
     def _append(self, df: DataFrame) -> None:
-        self._by_date(df).write.mode("append").partitionBy(DATE_COLUMN).parquet(self.path)
+        self._clustered(df).write.mode("append").partitionBy(*self.partitions).parquet(self.path)
 
-    def _drop_dates(self, dates: list[date]) -> None:
-        """Empty whole date partitions with a static overwrite of no rows."""
-        if not dates:
+    def _drop(self, slots: list[tuple]) -> None:
+        """Empty whole partitions with a static overwrite of no rows."""
+        if not slots:
             return
         view = f"fleetpulse_store_{uuid.uuid4().hex}"
         empty = f"fleetpulse_empty_{uuid.uuid4().hex}"
-        self.spark.read.schema(_partition_schema(self.schema)).parquet(self.path).createOrReplaceTempView(view)
+        self.read_partitioned().createOrReplaceTempView(view)
         self.spark.createDataFrame([], self.schema).createOrReplaceTempView(empty)
         cols = ", ".join(f"`{c}`" for c in self.columns)
         try:
-            for d in dates:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {view} PARTITION ({DATE_COLUMN} = DATE'{d.isoformat()}') "
-                    f"SELECT {cols} FROM {empty}")
+            for slot in slots:
+                spec = [f"{DATE_COLUMN} = DATE'{slot[0].isoformat()}'"] + \
+                    [f"{HOUR_COLUMN} = {h}" for h in slot[1:]]
+                self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({', '.join(spec)}) "
+                               f"SELECT {cols} FROM {empty}")
         finally:
             self.spark.catalog.dropTempView(view)
             self.spark.catalog.dropTempView(empty)
 
 
-class DetailStore(_DateTable):
-    """Rolling table of observations, partitioned by capture date.
+class DetailStore(_PartitionedTable):
+    """Rolling table of observations, partitioned by capture date and hour.
 
-    Maintenance reads only what a cycle needs: the date partitions come from
-    the file listing, the newest snapshot from the newest date alone, and
-    expiry looks only at the one date that can straddle the cut-off. The row
-    count after a cycle comes from Parquet footers, not column data.
+    Maintenance reads only what a cycle needs: partitions come from the file
+    listing, the newest snapshot from the newest hour alone, and expiry looks
+    only at the one hour that can straddle the cut-off. The row count after
+    a cycle comes from Parquet footers, not column data.
     """
 
     schema = OBSERVATION
     columns = OBSERVATION_COLUMNS
+    partitions = (DATE_COLUMN, HOUR_COLUMN)
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.rows: int | None = None
-
-    def dates(self) -> list[date]:
-        """Stored capture dates, from the file listing alone."""
-        if not self.exists():
-            return []
-        files = self.read_partitioned().inputFiles()
-        found = {m.group(1) for m in (_DATE_DIR.search(f) for f in files) if m}
-        return sorted(date.fromisoformat(d) for d in found)
-
-    def newest(self, dates: list[date] | None = None):
-        """The newest stored snapshot, read from the newest date partition."""
-        dates = self.dates() if dates is None else dates
-        if not dates:
+    def newest(self, slots: list[tuple] | None = None):
+        """The newest stored snapshot, read from the newest hour partition."""
+        slots = self.slots() if slots is None else slots
+        if not slots:
             return None
-        return self.read_dates([dates[-1]]).agg(F.max("snapshot_ts")).collect()[0][0]
-
-    def _count(self) -> int:
-        return self.count() if self.exists() else 0
+        return self.read_slots([slots[-1]]).agg(F.max("snapshot_ts")).collect()[0][0]
 
     def append(self, batch: DataFrame, retain_hours: float = RETENTION_HOURS) -> bool:
         """Appends a batch of observations and applies retention.
@@ -170,76 +184,72 @@ class DetailStore(_DateTable):
         row count.
         """
         batch = batch.select(*self.columns)
-        stats = batch.agg(F.max("snapshot_ts").alias("hi"),
-                          F.collect_set(F.to_date("snapshot_ts")).alias("dates")).collect()[0]
-        if stats["hi"] is None:
+        batch_slots, newest_new = self._batch_stats(batch)
+        if not batch_slots:
             return False
-        stored_dates = self.dates()
-        newest_old = self.newest(stored_dates)
-        newest = max(t for t in (stats["hi"], newest_old) if t is not None)
+        stored = self.slots()
+        newest_old = self.newest(stored)
+        newest = max(t for t in (newest_new, newest_old) if t is not None)
         cutoff = newest - timedelta(hours=retain_hours)
-        touched = [d for d in stats["dates"] if d in set(stored_dates)]
+        touched = [s for s in batch_slots if s in set(stored)]
         fresh = batch.where(F.col("snapshot_ts") >= F.lit(cutoff))
         if touched:
-            seen = self.read_dates(touched).select("ingest_key").distinct()
+            seen = self.read_slots(touched).select("ingest_key").distinct()
             fresh = fresh.join(seen, "ingest_key", "left_anti")
         self._append(fresh)
         self.expire(retain_hours, newest)
-        # A count needs no column data: Parquet footers give it.
-        self.rows = self._count()
+        self.rows = self.count()
         return True
 
     def expire(self, retain_hours: float = RETENTION_HOURS, newest=None) -> None:
         """Removes rows older than the newest snapshot minus ``retain_hours``.
 
-        Dates before the cut-off's date are wholly expired and dropped; the
-        cut-off's own date is rewritten with its remaining rows when it holds
+        Hours before the cut-off's hour are wholly expired and dropped; the
+        cut-off's own hour is rewritten with its remaining rows when it holds
         expired ones.
         """
-        dates = self.dates()
-        newest = newest if newest is not None else self.newest(dates)
+        slots = self.slots()
+        newest = newest if newest is not None else self.newest(slots)
         if newest is None:
             return
         cutoff = newest - timedelta(hours=retain_hours)
-        expired = [d for d in dates if d < cutoff.date()]
-        if cutoff.date() in dates:
-            edge = self.read_dates([cutoff.date()])
-            old = edge.where(F.col("snapshot_ts") < F.lit(cutoff)).count()
-            if old:
+        edge_slot = (cutoff.date(), cutoff.hour)
+        # Every hour before the cut-off's hour is dropped by a fully static
+        # partition spec, which deletes it whatever the session's overwrite mode.
+        expired = [s for s in slots if s < edge_slot]
+        if edge_slot in slots:
+            edge = self.read_slots([edge_slot])
+            if edge.where(F.col("snapshot_ts") < F.lit(cutoff)).count():
                 # Dynamic overwrite stages the new files and swaps the partition
                 # only at job commit, so reading the same partition is safe.
-                self._overwrite_dates(edge.where(F.col("snapshot_ts") >= F.lit(cutoff)))
-        self._drop_dates(expired)
+                self._overwrite(edge.where(F.col("snapshot_ts") >= F.lit(cutoff)))
+        self._drop(expired)
 
 
-class MetricStore(_DateTable):
+class MetricStore(_PartitionedTable):
     """Metric history, one row per metric key, partitioned by capture date."""
 
     schema = METRIC
     columns = METRIC_COLUMNS
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.rows: int | None = None
-
     def upsert(self, new: DataFrame, dates: list[date] | None = None) -> None:
         """Merges new rows, keeping the last-written row per metric key.
 
         Only the dates the new rows touch (``dates``, found from the rows when
         not given) are read and rewritten; running the same upsert again
-        changes nothing. ``rows`` then holds the table's row count, read from
-        Parquet footers.
+        changes nothing. ``rows`` then holds the table's row count, kept from
+        counts of the touched dates only.
         """
         new = new.select(*self.columns)
-        dates = dates if dates is not None else self._dates(new)
-        if not dates:
+        slots = [(d,) for d in dates] if dates is not None else self._slots_of(new)
+        if not slots:
             return
         if self.rows is None:
-            self.rows = self.count() if self.exists() else 0
-        stored = self.read_dates(dates).select(*self.columns)
+            self.rows = self.count()
+        stored = self.read_slots(slots).select(*self.columns)
         before = stored.count()
-        self._overwrite_dates(dedup_metrics(union_metrics(stored, new)))
-        self.rows += self.read_dates(dates).count() - before
+        self._overwrite(dedup_metrics(union_metrics(stored, new)))
+        self.rows += self.read_slots(slots).count() - before
 
     def load(self, history: DataFrame) -> None:
         """Upserts a whole history; into a new store it is a plain write."""
@@ -251,5 +261,5 @@ class MetricStore(_DateTable):
 
     def deduplicate(self) -> None:
         """Rewrites every date so the stored table holds one row per key."""
-        self._overwrite_dates(dedup_metrics(self.read()))
+        self._overwrite(dedup_metrics(self.read()))
         self.rows = self.count()

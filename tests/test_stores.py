@@ -13,10 +13,6 @@ from tests.builders import SMALL_FLEET, observations
 T0 = datetime(2024, 3, 1, 7, 0)
 
 
-def _dates(path):
-    return sorted(d for d in os.listdir(path) if d.startswith("snapshot_date="))
-
-
 def test_detail_append_replay_and_retention(spark, scratch):
     store = DetailStore(spark, f"{scratch}/detail")
     first = observations(spark, SMALL_FLEET)
@@ -32,7 +28,8 @@ def test_detail_append_replay_and_retention(spark, scratch):
     assert len(kept) == 8 and (datetime(2024, 3, 1, 6, 50), "V1") not in kept
     # A later snapshot expires the whole first date, whose partition is dropped.
     store.append(observations(spark, [(T0 + timedelta(hours=200), "V9", 1, "A", "moving", "k-late", 0)]))
-    assert _dates(store.path) == ["snapshot_date=2024-03-08", "snapshot_date=2024-03-09"]
+    assert [(d.isoformat(), h) for d, h in store.slots()] == [("2024-03-08", 7), ("2024-03-09", 15)]
+    assert not any(f for f in os.listdir(f"{store.path}/snapshot_date=2024-03-01"))
     assert store.read().count() == 2 and store.rows == 2
 
 
