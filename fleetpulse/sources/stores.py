@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.functions.times import hours_ago
 from fleetpulse.operators.rollup import dedup_metrics, union_metrics
 from fleetpulse.schemas import METRIC, METRIC_COLUMNS, OBSERVATION, OBSERVATION_COLUMNS
 from fleetpulse.sources.tables import path_exists, read_parquet
