@@ -66,7 +66,15 @@ class _PartitionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.rows: int | None = None
+        self._rows: int | None = None
+
+    @property
+    def rows(self) -> int:
+        """The table's row count, counted on first request and kept current
+        by later writes where that is cheaper than counting again."""
+        if self._rows is None:
+            self._rows = self.count()
+        return self._rows
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -197,7 +205,7 @@ class DetailStore(_PartitionedTable):
             fresh = fresh.join(seen, "ingest_key", "left_anti")
         self._append(fresh)
         self.expire(retain_hours, newest)
-        self.rows = self.count()
+        self._rows = None  # counted from footers when next asked for
         return True
 
     def expire(self, retain_hours: float = RETENTION_HOURS, newest=None) -> None:
@@ -243,12 +251,11 @@ class MetricStore(_PartitionedTable):
         slots = [(d,) for d in dates] if dates is not None else self._slots_of(new)
         if not slots:
             return
-        if self.rows is None:
-            self.rows = self.count()
         stored = self.read_slots(slots).select(*self.columns)
-        before = stored.count()
+        before = stored.count() if self._rows is not None else None
         self._overwrite(dedup_metrics(union_metrics(stored, new)))
-        self.rows += self.read_slots(slots).count() - before
+        if before is not None:
+            self._rows += self.read_slots(slots).count() - before
 
     def load(self, history: DataFrame) -> None:
         """Upserts a whole history; into a new store it is a plain write."""
@@ -256,9 +263,9 @@ class MetricStore(_PartitionedTable):
             self.upsert(history)
             return
         self._append(dedup_metrics(history.select(*self.columns)))
-        self.rows = self.count()
+        self._rows = None
 
     def deduplicate(self) -> None:
         """Rewrites every date so the stored table holds one row per key."""
         self._overwrite(dedup_metrics(self.read()))
-        self.rows = self.count()
+        self._rows = None
