@@ -52,6 +52,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/fleetpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _ntz(value) -> "F.Column":
+    # A naive timestamp literal; F.lit(datetime) would go through the session time zone.
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 _PARTITION_TYPES = {DATE_COLUMN: T.DateType(), HOUR_COLUMN: T.IntegerType()}
 _PARTITION_VALUES = {DATE_COLUMN: lambda: F.to_date("snapshot_ts"), HOUR_COLUMN: lambda: F.hour("snapshot_ts")}
 
@@ -199,7 +204,7 @@ class DetailStore(_PartitionedTable):
         newest = max(t for t in (newest_new, newest_old) if t is not None)
         cutoff = newest - timedelta(hours=retain_hours)
         touched = [s for s in batch_slots if s in set(stored)]
-        fresh = batch.where(F.col("snapshot_ts") >= F.lit(cutoff))
+        fresh = batch.where(F.col("snapshot_ts") >= _ntz(cutoff))
         if touched:
             seen = self.read_slots(touched).select("ingest_key").distinct()
             fresh = fresh.join(seen, "ingest_key", "left_anti")
@@ -226,10 +231,10 @@ class DetailStore(_PartitionedTable):
         expired = [s for s in slots if s < edge_slot]
         if edge_slot in slots:
             edge = self.read_slots([edge_slot])
-            if edge.where(F.col("snapshot_ts") < F.lit(cutoff)).count():
+            if edge.where(F.col("snapshot_ts") < _ntz(cutoff)).count():
                 # Dynamic overwrite stages the new files and swaps the partition
                 # only at job commit, so reading the same partition is safe.
-                self._overwrite(edge.where(F.col("snapshot_ts") >= F.lit(cutoff)))
+                self._overwrite(edge.where(F.col("snapshot_ts") >= _ntz(cutoff)))
         self._drop(expired)
 
 
