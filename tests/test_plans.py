@@ -29,3 +29,23 @@ def test_parse_is_one_narrow_stage(spark, sf001):
 def test_ordered_scans_do_not_use_a_single_partition(spark, sf001):
     for df in (feed.late_envelopes(spark, sf001), feed.capture_gaps(spark, sf001)):
         assert "SinglePartition" not in _plan(df) or "BroadcastExchange" in _plan(df)
+
+
+def test_dimension_joins_are_broadcast_by_size(spark, sf001):
+    from fleetpulse.plans import catalog
+    for df in (history.carrier_board(spark, sf001), catalog.catalog_matches(spark, sf001)):
+        df.collect()  # the adaptive plan is final after a run
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_upsert_reads_only_touched_dates(spark, scratch):
+    from datetime import date
+    from fleetpulse.operators.rollup import snapshot_metrics
+    from fleetpulse.sources.stores import MetricStore
+    from tests.builders import SMALL_FLEET, observations, ts
+    store = MetricStore(spark, f"{scratch}/metrics")
+    other = [(ts("2024-03-05 08:00:00"), "V1", 1, "A", "moving", "k-other", 0)]
+    store.load(snapshot_metrics(observations(spark, SMALL_FLEET + other)))
+    files = store.read_slots([(date(2024, 3, 5),)]).inputFiles()
+    assert files and all("snapshot_date=2024-03-05" in f for f in files)
