@@ -90,13 +90,14 @@ def unmatched_routes(detail: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("route", "carriers", "records")
 
 
-def vote_carrier_names(detail: DataFrame, catalog: DataFrame) -> DataFrame:
+def vote_carrier_names(detail: DataFrame, catalog: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Winning catalog name per carrier that has at least one vote.
 
     One vote per distinct (carrier, route) pair; the most votes win; a tie
     goes to the name whose first vote comes from the earliest-appearing pair.
+    ``pairs`` may pass ``carrier_routes(detail)`` computed once for reuse.
     """
-    pairs = carrier_routes(detail).select(
+    pairs = (pairs if pairs is not None else carrier_routes(detail)).select(
         "carrier_id", "route", F.struct("first_ingest_key", "first_pos").alias("first"))
     clean = clean_route_catalog(catalog)
     votes = pairs.join(clean, strip_text(pairs["route"]) == clean["code"], "inner") \
@@ -106,21 +107,34 @@ def vote_carrier_names(detail: DataFrame, catalog: DataFrame) -> DataFrame:
     return best.select("carrier_id", F.col("_w.name").alias("name"))
 
 
-def infer_carrier_names(detail: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+def infer_carrier_names(detail: DataFrame, catalog: DataFrame | None = None,
+                        pairs: DataFrame | None = None) -> DataFrame:
     """The carrier dimension by voting: every carrier in the detail table gets a
-    name, ``Carrier {id}`` when it has no vote or there is no catalog."""
-    ids = detail.select("carrier_id").distinct()
+    name, ``Carrier {id}`` when it has no vote or there is no catalog.
+
+    Carriers, votes and first appearances all come from one carrier-route
+    aggregate (``pairs``), so the detail table is read once.
+    """
+    pairs = pairs if pairs is not None else carrier_routes(detail)
+    ids = pairs.select("carrier_id").distinct()
     if catalog is None:
         return ids.select("carrier_id", label_long(F.col("carrier_id"), F.lit(None).cast("string")).alias("name"))
-    winners = vote_carrier_names(detail, catalog)
+    winners = vote_carrier_names(detail, catalog, pairs)
     named = ids.join(winners, "carrier_id", "left")
     return named.select("carrier_id", F.coalesce(
         F.col("name"), F.concat(F.lit(LONG_PREFIX), F.col("carrier_id").cast("string"))).alias("name"))
 
 
-def carrier_record_counts(detail: DataFrame, names: DataFrame) -> DataFrame:
-    """Observation rows per carrier with its inferred name, by carrier_id."""
-    counts = detail.groupBy("carrier_id").agg(F.count(F.lit(1)).alias("records"))
+def carrier_record_counts(detail: DataFrame, names: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Observation rows per carrier with its inferred name, by carrier_id.
+
+    With ``pairs`` (``carrier_routes(detail)``) the counts are summed from the
+    carrier-route aggregate that the naming also uses.
+    """
+    if pairs is not None:
+        counts = pairs.groupBy("carrier_id").agg(F.sum("records").alias("records"))
+    else:
+        counts = detail.groupBy("carrier_id").agg(F.count(F.lit(1)).alias("records"))
     return counts.join(names, "carrier_id", "left").select("carrier_id", "name", "records") \
         .orderBy("carrier_id")
 

@@ -47,7 +47,10 @@ def infer_carrier_names(spark: SparkSession, tables_dir: str, output_path: str |
 
 def carrier_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation rows per carrier with its inferred name."""
-    return carrier_ops.carrier_record_counts(inputs.detail(spark, tables_dir), inferred_names(spark, tables_dir))
+    rows = inputs.detail(spark, tables_dir)
+    pairs = carrier_ops.carrier_routes(rows)
+    names = carrier_ops.infer_carrier_names(rows, inputs.catalog(spark, tables_dir), pairs)
+    return carrier_ops.carrier_record_counts(rows, names, pairs)
 
 
 def carrier_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
