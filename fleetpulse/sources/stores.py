@@ -195,7 +195,14 @@ class DetailStore(_PartitionedTable):
         nothing, when the batch has no rows. ``rows`` then holds the table's
         row count.
         """
-        batch = batch.select(*self.columns)
+        # The batch is read for its statistics and for the write: keep it for the call.
+        batch = batch.select(*self.columns).persist()
+        try:
+            return self._append_batch(batch, retain_hours)
+        finally:
+            batch.unpersist()
+
+    def _append_batch(self, batch: DataFrame, retain_hours: float) -> bool:
         batch_slots, newest_new = self._batch_stats(batch)
         if not batch_slots:
             return False
@@ -253,14 +260,21 @@ class MetricStore(_PartitionedTable):
         counts of the touched dates only.
         """
         new = new.select(*self.columns)
-        slots = [(d,) for d in dates] if dates is not None else self._slots_of(new)
-        if not slots:
-            return
-        stored = self.read_slots(slots).select(*self.columns)
-        before = stored.count() if self._rows is not None else None
-        self._overwrite(dedup_metrics(union_metrics(stored, new)))
-        if before is not None:
-            self._rows += self.read_slots(slots).count() - before
+        if dates is None:
+            # Read once for its dates and once for the merge: keep it for the call.
+            new = new.persist()
+        try:
+            slots = [(d,) for d in dates] if dates is not None else self._slots_of(new)
+            if not slots:
+                return
+            stored = self.read_slots(slots).select(*self.columns)
+            before = stored.count() if self._rows is not None else None
+            self._overwrite(dedup_metrics(union_metrics(stored, new)))
+            if before is not None:
+                self._rows += self.read_slots(slots).count() - before
+        finally:
+            if dates is None:
+                new.unpersist()
 
     def load(self, history: DataFrame) -> None:
         """Upserts a whole history; into a new store it is a plain write."""
