@@ -71,3 +71,17 @@ def test_observation_stream_equals_parse(spark, scratch):
     got = read_parquet(spark, f"{scratch}/obs", OBSERVATION)
     cols = OBSERVATION.fieldNames()
     assert _bag(got, cols) == _bag(parse_positions(_batch(spark)), cols)
+
+
+def test_landed_files_read_as_envelopes(spark, scratch):
+    from fleetpulse.sources.tables import read_landed_envelopes
+    landing = f"{scratch}/landing"
+    _land(landing, FEED[:2] + [("feed/007.json", "20240301083000", [])])
+    # A file that is not JSON at all, made up for the test.
+    with open(os.path.join(landing, "feed", "008.json"), "w", encoding="utf-8") as fh:
+        fh.write("<html>gateway timeout</html>")
+    env = read_landed_envelopes(spark, landing)
+    rows = {r.ingest_key: r for r in env.collect()}
+    assert set(rows) == {"feed/001.json", "feed/002.json", "feed/007.json", "feed/008.json"}
+    assert rows["feed/008.json"].fecha_consulta is None and rows["feed/001.json"].landed_at is not None
+    assert parse_positions(env).count() == 3
