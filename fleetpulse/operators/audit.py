@@ -185,7 +185,7 @@ def store_coverage(detail: DataFrame, metrics: DataFrame, retention_hours: int =
     return stats.select(
         "detail_rows", metrics.select(F.count(F.lit(1))).scalar().alias("metric_rows"),
         span.alias("span_hours"),
-    ).withColumn("span_text", text)
+    ).withColumn("span_text", F.when(F.col("span_hours").isNotNull(), text))
 
 
 def snapshot_board(obs: DataFrame) -> DataFrame:

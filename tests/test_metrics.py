@@ -127,3 +127,11 @@ def test_label_styles_and_inverse(spark, metrics, names):
 def test_level_helpers(obs):
     from fleetpulse.operators.rollup import carrier_metrics, route_metrics, union_levels
     assert union_levels(carrier_metrics(obs), route_metrics(obs)).count() == 11
+
+
+def test_store_coverage_text_and_empty_detail(spark, obs, metrics):
+    from fleetpulse.operators.audit import store_coverage
+    r = store_coverage(obs, metrics).collect()[0]
+    assert (r.detail_rows, r.metric_rows, r.span_hours, r.span_text) == (8, 11, 70 / 60, "1.2h of 7 days")
+    empty = store_coverage(obs.limit(0), metrics).collect()[0]
+    assert (empty.detail_rows, empty.span_hours, empty.span_text) == (0, None, None)
