@@ -71,7 +71,7 @@ def classify_positions(envelopes: DataFrame, max_age_min: float = MAX_AGE_MIN,
     rule it breaks (see ``REJECT_REASONS``). The typed fields are produced by
     an ``inline`` generator: the optimizer cannot push the ``reason`` filter
     below it, so the text parsing runs once per string instead of once per
-    reference.
+    use.
     """
     rows = explode_positions(envelopes)
     f = F.col("f")

@@ -14,7 +14,7 @@ from fleetpulse.functions.times import minutes_between, parse_capture_time, pars
 DECIMAL = re.compile(r"[ \t\n\x0b\f\r]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t\n\x0b\f\r]*")
 
 
-def _reference(text):
+def _expected(text):
     if text is None or not DECIMAL.fullmatch(text):
         return None
     value = float(text)
@@ -27,7 +27,7 @@ def test_strict_double_matches_the_decimal_pattern(spark, texts):
     texts = texts + ["1e999", "-1e-999", " 12.5 ", "5d", "nan", "inf", "0x1p3", "1_0", "", ".", "+.5e3"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(strict_double(F.col("t"))).collect()]
-    assert got == [_reference(t) for t in texts]
+    assert got == [_expected(t) for t in texts]
 
 
 def test_time_parsing(spark):
