@@ -10,6 +10,7 @@ from tests.builders import SMALL_FLEET, observations
 
 
 def _catalog(spark):
+    # Invented catalog rows: spaced, repeated, lower-case and null codes, blank and null names.
     return spark.createDataFrame([
         (1, "A", "North"), (2, " B ", "South"), (3, "B", "East"), (4, "C", "East"),
         (5, None, "West"), (6, "D", None), (7, "\tE ", ""), (8, "b", "Lower"),

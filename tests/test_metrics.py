@@ -25,6 +25,7 @@ def metrics(obs):
 
 @pytest.fixture(scope="module")
 def names(spark):
+    # Invented carrier names; carrier 2 has none and carrier 3 a null one.
     return spark.createDataFrame([(1, "North Line"), (3, None)], "carrier_id bigint, name string")
 
 
