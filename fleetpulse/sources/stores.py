@@ -216,18 +216,20 @@ class DetailStore(_PartitionedTable):
             seen = self.read_slots(touched).select("ingest_key").distinct()
             fresh = fresh.join(seen, "ingest_key", "left_anti")
         self._append(fresh)
-        self.expire(retain_hours, newest)
+        # New rows are all at or after the cut-off, so only partitions listed
+        # before the write can expire.
+        self.expire(retain_hours, newest, stored)
         self._rows = None  # counted from footers when next asked for
         return True
 
-    def expire(self, retain_hours: float = RETENTION_HOURS, newest=None) -> None:
+    def expire(self, retain_hours: float = RETENTION_HOURS, newest=None, slots: list[tuple] | None = None) -> None:
         """Removes rows older than the newest snapshot minus ``retain_hours``.
 
         Hours before the cut-off's hour are wholly expired and dropped; the
         cut-off's own hour is rewritten with its remaining rows when it holds
         expired ones.
         """
-        slots = self.slots()
+        slots = self.slots() if slots is None else slots
         newest = newest if newest is not None else self.newest(slots)
         if newest is None:
             return
