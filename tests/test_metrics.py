@@ -136,3 +136,21 @@ def test_store_coverage_text_and_empty_detail(spark, obs, metrics):
     assert (r.detail_rows, r.metric_rows, r.span_hours, r.span_text) == (8, 11, 70 / 60, "1.2h of 7 days")
     empty = store_coverage(obs.limit(0), metrics).collect()[0]
     assert (empty.detail_rows, empty.span_hours, empty.span_text) == (0, None, None)
+
+
+def test_map_sample_takes_all_or_exactly_n_without_repeats(spark):
+    from datetime import timedelta
+    base = datetime(2024, 3, 1, 8, 0)
+    rows = [(base - timedelta(minutes=m % 20), f"V{i}", 1 + i % 3, "A", "moving", "k", i) for i, m in enumerate(range(40))]
+    detail = observations(spark, rows)
+    names = spark.createDataFrame([], "carrier_id bigint, name string")
+    recent = views.recent_positions(detail, "2024-03-01 08:00:00").count()
+    small = views.position_map(detail, names, "2024-03-01 08:00:00", n=recent + 5).collect()
+    assert len(small) == recent
+    picked = views.position_map(detail, names, "2024-03-01 08:00:00", n=5).collect()
+    assert len(picked) == 5 and len({(r.ingest_key, r.pos) for r in picked}) == 5
+    again = views.position_map(detail, names, "2024-03-01 08:00:00", n=5).collect()
+    assert {r.pos for r in again} == {r.pos for r in picked}
+    other = views.position_map(detail, names, "2024-03-01 08:00:00", n=5, seed=7).collect()
+    assert {r.pos for r in other} != {r.pos for r in picked}
+    assert all(r.color == "#2ecc71" and r.carrier_name.startswith("Carrier ") for r in picked)
