@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.labels import label_id_name
-
 from fleetpulse.operators import audit, rollup
 from fleetpulse.operators.parsing import rejections_from_classified
 from fleetpulse.plans import inputs
