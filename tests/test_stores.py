@@ -86,3 +86,12 @@ def test_cycle_without_observations_writes_nothing(spark, scratch):
     assert not result.ok and not detail.exists() and not metrics.exists()
     result = run_cycle(observations(spark, SMALL_FLEET), detail, metrics)
     assert result.ok and (result.observations, result.detail_rows, result.metric_rows) == (8, 8, 11)
+
+
+def test_carrier_json_with_odd_keys(spark, scratch):
+    # An invented dimension file: a non-integer key, a null name and accented text.
+    path = f"{scratch}/odd.json"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"4": "Ruta Ñandú ", "x": "Skipped", "27": null, "7": "Siete"}')
+    got = {r.carrier_id: r.name for r in read_carriers_json(spark, path).collect()}
+    assert got == {4: "Ruta Ñandú ", 27: None, 7: "Siete"}
