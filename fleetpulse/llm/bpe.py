@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.encoding import fragment_encoder, read_tokenizer
+from fleetpulse.llm.encoding import ENCODED_BYTES, fragment_encoder, read_tokenizer
 from fleetpulse.llm.text import slices
 
 
@@ -66,7 +66,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, cuts = fragment_encoder(tokenizer), forced_boundaries(tokenizer)
         for batch in batches:
-            for a, b, data, offsets in slices(batch["text"]):
+            for a, b, data, offsets in slices(batch["text"], ENCODED_BYTES):
                 begins = np.zeros(len(data), dtype=bool)
                 begins[1:] = cuts[data[:-1].astype(np.int32) * 256 + data[1:]]
                 begins[offsets[:-1]] = True
@@ -95,17 +95,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, _ = _vocabulary(tokenizer)
+        known = [*vocabulary, b""]
         for batch in batches:
-            lists = batch["ids"]
-            first = lists.offsets.to_numpy()
-            texts = []
-            for k in range(0, len(first) - 1, 256):
-                cuts = first[k : k + 257] - first[k]
-                ids = lists.values.slice(first[k], cuts[-1]).fill_null(-1).to_numpy(zero_copy_only=False)
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                first = part["ids"].offsets.to_numpy()
+                cuts = first - first[0]
+                ids = part["ids"].values.slice(first[0], cuts[-1]).fill_null(-1).to_numpy(zero_copy_only=False)
                 ids = np.where((ids >= 0) & (ids < len(vocabulary)), ids, len(vocabulary)).tolist()
-                pieces = list(map([*vocabulary, b""].__getitem__, ids))
-                texts += [b"".join(pieces[a:b]).decode(errors="replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+                pieces = list(map(known.__getitem__, ids))
+                texts = [b"".join(pieces[a:b]).decode(errors="replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
 
     kinds = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in encoded.schema)
     return encoded.mapInArrow(run, f"{kinds}, text string")

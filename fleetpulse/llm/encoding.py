@@ -13,7 +13,8 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-_REMEMBERED = 600_000
+_REMEMBERED = 200_000
+ENCODED_BYTES = 512 << 10  # texts encoded at a time
 
 
 def read_tokenizer(path: str) -> str:
@@ -50,8 +51,8 @@ class FragmentEncoder:
         if len(self.known) + len(new) > _REMEMBERED:
             self.known.clear()
             new = list(set(fragments))
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
+        for k in range(0, len(new), 2_000):
+            part = new[k : k + 2_000]
             for fragment, encoded in zip(part, self.tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False), strict=True):
                 self.known[fragment] = np.array(encoded.ids, dtype=np.int32).tobytes()
         encoded = list(map(self.known.__getitem__, fragments))

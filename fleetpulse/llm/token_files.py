@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.encoding import fragment_encoder, read_tokenizer
+from fleetpulse.llm.encoding import ENCODED_BYTES, fragment_encoder, read_tokenizer
 from fleetpulse.llm.huffman import BLOCK, Code, code_lengths
 from fleetpulse.llm.tables import partitions, saved
 from fleetpulse.llm.text import Words, slices
@@ -53,7 +53,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = fragment_encoder(tokenizer)
         for batch in batches:
-            for a, b, data, offsets in slices(batch["text"]):
+            for a, b, data, offsets in slices(batch["text"], ENCODED_BYTES):
                 words = Words(data, offsets)
                 ids, first = encoder.encode(data, words.starts, words.ends, words.first)
                 ids, first = np.insert(ids, first[1:], end_id), first + np.arange(len(first))
