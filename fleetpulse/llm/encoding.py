@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_REMEMBERED = 200_000
+_REMEMBERED = 400_000
 ENCODED_BYTES = 512 << 10  # texts encoded at a time
 
 
@@ -54,7 +55,7 @@ class FragmentEncoder:
         for k in range(0, len(new), 2_000):
             part = new[k : k + 2_000]
             for fragment, encoded in zip(part, self.tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False), strict=True):
-                self.known[fragment] = np.array(encoded.ids, dtype=np.int32).tobytes()
+                self.known[fragment] = array("i", encoded.ids).tobytes()
         encoded = list(map(self.known.__getitem__, fragments))
         sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4
         return np.frombuffer(b"".join(encoded), dtype=np.int32), np.concatenate([[0], np.cumsum(sizes)])[first]

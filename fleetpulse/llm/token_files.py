@@ -131,7 +131,7 @@ def _write(lengths: np.ndarray, folder: str):
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path)
         name = f"tokens-{part:06d}-{seq:04d}-{uuid.uuid4().hex[:12]}.bin"
-        with store.open_output_stream(f"{path}/{name}") as file:
+        with store.open_output_stream(f"{path}/{name}", compression=None) as file:
             file.write(MARK + np.array([len(lengths), len(rows), len(checkpoints), at[-1]], dtype="<i8").tobytes() + lengths.tobytes())
             file.write(docs.tobytes() + counts.tobytes() + checkpoints.astype("<i8").tobytes())
             for r in rows:

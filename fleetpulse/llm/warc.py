@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import io
 import re
 import struct
 import uuid
@@ -94,7 +93,7 @@ def _write(folder: str, dictionary: bytes, date: str):
         name = f"pages-{uuid.uuid4().hex}.warc.zst"
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         n = 0
-        with store.open_output_stream(f"{path}/{name}") as file:
+        with store.open_output_stream(f"{path}/{name}", compression=None) as file:
             if dictionary:
                 file.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
             for r in rows:
@@ -160,11 +159,10 @@ def _records(file) -> Iterator[dict]:
     else:
         file.seek(0)
     unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-    stream = io.BufferedReader(unpacker.stream_reader(file, read_across_frames=True), 1 << 16)
-    while stream.readline():  # WARC/1.1
-        fields = dict(line.decode().rstrip("\r\n").split(": ", 1) for line in iter(stream.readline, b"\r\n"))
-        head, payload = stream.read(int(fields["Content-Length"])).split(b"\r\n\r\n", 1)
-        stream.read(4)
+    for record in _frames(file, unpacker):
+        header, rest = record.split(b"\r\n\r\n", 1)
+        fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
+        head, payload = rest[: int(fields["Content-Length"])].split(b"\r\n\r\n", 1)
         digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
         revisit = fields["WARC-Type"] == "revisit"
         if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
@@ -177,3 +175,17 @@ def _records(file) -> Iterator[dict]:
             "record_type": fields["WARC-Type"],
             "refers_to": _page(fields.get("WARC-Refers-To")),
         }
+
+
+def _frames(file, unpacker: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+    """The records of an archive, each a frame of its own."""
+    data = file.read(1 << 20)
+    while data:
+        frame, parts = unpacker.decompressobj(), []
+        while not frame.eof:
+            if not data:
+                raise ValueError("the archive ends within a record")
+            parts.append(frame.decompress(data))
+            data = frame.unused_data if frame.eof else file.read(1 << 20)
+        yield b"".join(parts)
+        data = data or file.read(1 << 20)
