@@ -159,7 +159,8 @@ def approx_daily_vehicles(obs: DataFrame, lg_config_k: int = 16) -> DataFrame:
     with ``lg_config_k = 16`` the relative standard error of large groups is
     about 0.4%.
     """
-    sketch = F.hll_sketch_agg("vehicle_id", lg_config_k)
+    # The sketch skips empty strings, but a blank plate is a vehicle, too.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("v"), "vehicle_id"), lg_config_k)
     return obs.groupBy(F.to_date("snapshot_ts").alias("day"), "carrier_id").agg(
         F.hll_sketch_estimate(sketch).cast("double").alias("vehicles_est"))
 

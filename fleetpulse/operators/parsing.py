@@ -31,23 +31,6 @@ def envelope_times(envelopes: DataFrame) -> DataFrame:
     return envelopes.withColumn("snapshot_ts", parse_capture_time(F.col("fecha_consulta")))
 
 
-def _rebalanced(envelopes: DataFrame) -> DataFrame:
-    """Spreads a batch input that has fewer partitions than task slots.
-
-    Parsing is CPU-bound; a small landed batch read as one or two splits would
-    otherwise run on one or two cores. Large inputs already have more splits
-    than slots and are left alone, so no shuffle is added at scale.
-    """
-    if envelopes.isStreaming:
-        return envelopes
-    try:
-        slots = envelopes.sparkSession.sparkContext.defaultParallelism
-        splits = envelopes.rdd.getNumPartitions()
-    except Exception:
-        return envelopes  # no RDD view (a remote session): keep the scan as split
-    return envelopes.repartition(slots) if splits < slots else envelopes
-
-
 def explode_positions(envelopes: DataFrame) -> DataFrame:
     """One row per position string of every envelope whose capture time parses.
 
@@ -56,7 +39,7 @@ def explode_positions(envelopes: DataFrame) -> DataFrame:
     nothing. The split happens inside the generator, so it runs once per
     string however many fields are read from it later.
     """
-    timed = envelope_times(_rebalanced(envelopes)).where(F.col("snapshot_ts").isNotNull())
+    timed = envelope_times(envelopes).where(F.col("snapshot_ts").isNotNull())
     split = F.transform("posiciones", lambda s: F.struct(
         s.alias("raw"), F.split(F.coalesce(s, F.lit("")), ";", -1).alias("f")))
     return timed.select("ingest_key", "snapshot_ts", F.posexplode(split).alias("pos", "e")) \

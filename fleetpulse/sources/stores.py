@@ -22,6 +22,7 @@ assumed: dynamic overwrite is atomic per job, not for concurrent writers.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 from datetime import date, timedelta
 
@@ -43,10 +44,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's tables under the session's checkpoint folder.
 
     The checkpoint folder (``spark.checkpoint.dir``) is the shared location a
-    cluster names for such data; a job never falls back to a machine-local
-    folder.
+    cluster names for such data. A local session without one gets a scratch
+    folder; a cluster never falls back to a machine-local one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for the job's tables")
     return f"{root.rstrip('/')}/fleetpulse/{name}-{uuid.uuid4().hex[:12]}"
@@ -190,7 +194,7 @@ class DetailStore(_PartitionedTable):
     def append(self, batch: DataFrame, retain_hours: float = RETENTION_HOURS) -> bool:
         """Appends a batch of observations and applies retention.
 
-        Rows of ingest keys already stored are skipped (replay-safe), as are
+        Rows already stored (same ingest key and position) are skipped (replay-safe), as are
         rows already older than the retention cut-off. Returns False, writing
         nothing, when the batch has no rows. ``rows`` then holds the table's
         row count.
@@ -213,8 +217,9 @@ class DetailStore(_PartitionedTable):
         touched = [s for s in batch_slots if s in set(stored)]
         fresh = batch.where(F.col("snapshot_ts") >= _ntz(cutoff))
         if touched:
-            seen = self.read_slots(touched).select("ingest_key").distinct()
-            fresh = fresh.join(seen, "ingest_key", "left_anti")
+            # By position, too: an interrupted commit may have stored an envelope in part.
+            seen = self.read_slots(touched).select("ingest_key", "pos").distinct()
+            fresh = fresh.join(seen, ["ingest_key", "pos"], "left_anti")
         self._append(fresh)
         # New rows are all at or after the cut-off, so only partitions listed
         # before the write can expire.
@@ -240,7 +245,11 @@ class DetailStore(_PartitionedTable):
         expired = [s for s in slots if s < edge_slot]
         if edge_slot in slots:
             edge = self.read_slots([edge_slot])
-            if edge.where(F.col("snapshot_ts") < _ntz(cutoff)).count():
+            old = F.col("snapshot_ts") < _ntz(cutoff)
+            n_old, n_left = edge.agg(F.count_if(old), F.count_if(~old)).first()
+            if not n_left:
+                expired.append(edge_slot)  # a dynamic overwrite with no rows would replace nothing
+            elif n_old:
                 # Dynamic overwrite stages the new files and swaps the partition
                 # only at job commit, so reading the same partition is safe.
                 self._overwrite(edge.where(F.col("snapshot_ts") >= _ntz(cutoff)))

@@ -110,6 +110,9 @@ def read_landed_envelopes(spark: SparkSession, landing_dir: str, stream: bool =
     reader = spark.readStream if stream else spark.read
     reader = reader.schema(ENVELOPE_BODY).option("multiLine", True) \
         .option("recursiveFileLookup", True)
+    if stream:
+        # By default a stream ignores files a week older than the newest one, which would lose backfills.
+        reader = reader.option("maxFileAge", "36500d")
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     df = reader.json(root if stream else pattern)

@@ -2,10 +2,14 @@
 
 import json
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 
+from fleetpulse.operators import audit
+from fleetpulse.operators.ordered import prefix_aggregate
 from fleetpulse.plans import dashboard, detail, feed, history, ingest, inputs
+from tests.builders import observations
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +75,16 @@ def test_cycle_report_agrees_with_its_parts(spark, sf001):
     board = {(r.carrier_id, r.item): r.value for r in report if r.section == "board"}
     for r in feed.snapshot_board(spark, sf001).collect():
         assert board[(r.carrier_id, "total")] == r.total
+
+
+def test_blank_plate_counts_as_a_vehicle(spark):
+    rows = [(datetime(2024, 3, 1, 7), plate, 1, "A", "moving", "k", k) for k, plate in enumerate(["", "V1", "V2"])]
+    assert [round(r.vehicles_est) for r in audit.approx_daily_vehicles(observations(spark, rows)).collect()] == [3]
+
+
+@pytest.mark.parametrize("n", [5_000, 50_000])
+def test_prefix_scan_in_order_finds_nothing_late(spark, scratch, n):
+    path = f"{scratch}/ordered"
+    spark.range(n, numPartitions=7).selectExpr("lpad(id, 9, '0') AS key", "id AS value", "repeat('x', 50) AS other").write.parquet(path)
+    rows = prefix_aggregate(spark.read.parquet(path), "key", "value").collect()
+    assert len(rows) == n and not [r for r in rows if r.prefix is not None and r.prefix > r.value]

@@ -95,3 +95,18 @@ def test_carrier_json_with_odd_keys(spark, scratch):
         fh.write('{"4": "Ruta Ñandú ", "x": "Skipped", "27": null, "7": "Siete"}')
     got = {r.carrier_id: r.name for r in read_carriers_json(spark, path).collect()}
     assert got == {4: "Ruta Ñandú ", 27: None, 7: "Siete"}
+
+
+def test_hour_of_expired_rows_only_disappears(spark, scratch):
+    store = DetailStore(spark, f"{scratch}/detail")
+    store.append(observations(spark, [(T0, "V1", 1, "A", "moving", "k1", 0)]))
+    store.append(observations(spark, [(T0 + timedelta(hours=168, minutes=10), "V2", 1, "A", "moving", "k2", 0)]))
+    assert [r.vehicle_id for r in store.read().collect()] == ["V2"]
+
+
+def test_replay_completes_a_partly_stored_envelope(spark, scratch):
+    store = DetailStore(spark, f"{scratch}/detail")
+    whole = observations(spark, [(T0, f"V{k}", 1, "A", "moving", "k1", k) for k in range(3)])
+    store.append(whole.where("pos = 0"))
+    store.append(whole)
+    assert sorted(r.vehicle_id for r in store.read().collect()) == ["V0", "V1", "V2"]

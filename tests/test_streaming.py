@@ -85,3 +85,15 @@ def test_landed_files_read_as_envelopes(spark, scratch):
     assert set(rows) == {"feed/001.json", "feed/002.json", "feed/007.json", "feed/008.json"}
     assert rows["feed/008.json"].fecha_consulta is None and rows["feed/001.json"].landed_at is not None
     assert parse_positions(env).count() == 3
+
+
+def test_stream_reads_files_older_than_a_week(spark, scratch):
+    landing = f"{scratch}/landing"
+    args = dict(checkpoint=f"{scratch}/ckpt", detail_path=f"{scratch}/detail", metric_path=f"{scratch}/metrics")
+    _land(landing, FEED[:1])
+    start_monitor(spark, landing, **args).awaitTermination()
+    _land(landing, FEED[1:2])
+    month_ago = os.path.getmtime(os.path.join(landing, FEED[0][0])) - 30 * 86400
+    os.utime(os.path.join(landing, FEED[1][0]), (month_ago, month_ago))
+    start_monitor(spark, landing, **args).awaitTermination()
+    assert {r.ingest_key for r in DetailStore(spark, f"{scratch}/detail").read().collect()} == {FEED[0][0], FEED[1][0]}
