@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from fleetpulse.plans import catalog, dashboard, detail, feed, history, ingest
+from fleetpulse.plans import catalog, dashboard, detail, feed, history, ingest, service
 
-MODULES = (feed, detail, history, catalog, ingest, dashboard)
+MODULES = (feed, detail, history, catalog, ingest, dashboard, service)
 
 
 def jobs() -> dict:

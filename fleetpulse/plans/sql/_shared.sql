@@ -95,4 +95,21 @@ inferred AS (
         ON regexp_replace(p.route, '^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$', '', 'g') = c.code
       GROUP BY p.carrier_id, c.name)
     QUALIFY row_number() OVER (PARTITION BY carrier_id ORDER BY votes DESC, first) = 1) w
-  USING (carrier_id))
+  USING (carrier_id)),
+blocks AS (
+  SELECT c.vehicle_id, c.carrier_id, c.route, c.direction, c.ingest_key, c.pos, b.block,
+         s.f[12 * b.block + 1] AS t, s.f[12 * b.block + 3] AS lat_t, s.f[12 * b.block + 4] AS lon_t,
+         s.f[12 * b.block + 5] AS speed_t
+  FROM classified c JOIN split s USING (ingest_key, pos), (SELECT unnest(range(4)) AS block) b
+  WHERE c.reason IS NULL),
+points AS (
+  SELECT vehicle_id, carrier_id, route, direction, ingest_key, pos, block,
+    CASE WHEN regexp_full_match(t, '\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2}:\d{1,2}') THEN try_strptime(t, '%d-%m-%Y %H:%M:%S') END AS gps_ts,
+    CASE WHEN regexp_full_match(lat_t, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') AND isfinite(TRY_CAST(lat_t AS DOUBLE)) THEN TRY_CAST(lat_t AS DOUBLE) END AS lat,
+    CASE WHEN regexp_full_match(lon_t, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') AND isfinite(TRY_CAST(lon_t AS DOUBLE)) THEN TRY_CAST(lon_t AS DOUBLE) END AS lon,
+    CASE WHEN regexp_full_match(speed_t, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') AND isfinite(TRY_CAST(speed_t AS DOUBLE)) THEN TRY_CAST(speed_t AS DOUBLE) END AS speed
+  FROM blocks),
+tracks AS (
+  SELECT vehicle_id, gps_ts, carrier_id, route, direction, lat, lon, speed FROM points
+  WHERE gps_ts IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, gps_ts ORDER BY ingest_key DESC, pos DESC, block DESC) = 1)

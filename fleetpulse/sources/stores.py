@@ -191,6 +191,16 @@ class DetailStore(_PartitionedTable):
             return None
         return self.read_slots([slots[-1]]).agg(F.max("snapshot_ts")).collect()[0][0]
 
+    def recent(self, hours: float) -> DataFrame:
+        """Rows within ``hours`` of the newest snapshot; only those hours' partitions are read."""
+        slots = self.slots()
+        newest = self.newest(slots)
+        if newest is None:
+            return self.read()
+        cutoff = newest - timedelta(hours=hours)
+        kept = self.read_slots([s for s in slots if s >= (cutoff.date(), cutoff.hour)])
+        return kept.where(F.col("snapshot_ts") >= _ntz(cutoff)).select(*self.columns)
+
     def append(self, batch: DataFrame, retain_hours: float = RETENTION_HOURS) -> bool:
         """Appends a batch of observations and applies retention.
 
