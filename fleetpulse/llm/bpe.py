@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,16 +54,13 @@ def forced_boundaries(tokenizer_json: str) -> np.ndarray:
     return ~inside & usable.reshape(-1)
 
 
-def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every text, as the tokenizer file gives them without added special tokens.
+Batches = Iterator[pa.RecordBatch]
 
-    Returns, for every row: doc_id, ids (array of int). Other columns are not
-    read. A null or empty text has no ids. The string of a special token inside
-    a text becomes that token, as in the tokenizers library.
-    """
-    tokenizer = read_tokenizer(tokenizer_path)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoding(tokenizer: str) -> Callable[[Batches], Batches]:
+    """Batches of doc_id and text to batches of doc_id and ids."""
+
+    def run(batches: Batches) -> Batches:
         encoder, cuts = fragment_encoder(tokenizer), forced_boundaries(tokenizer)
         for batch in batches:
             for a, b, data, offsets in slices(batch["text"], ENCODED_BYTES):
@@ -80,20 +77,13 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
                 lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(a, b - a), lists], names=["doc_id", "ids"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, "doc_id long, ids array<int>")
-
+    return run
 
-def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``text``, decoded from ``ids`` with special tokens kept.
 
-    Null ids decode to an empty text, ids outside the vocabulary to nothing, and
-    bytes that are no UTF-8 to U+FFFD. Other columns are kept; one named text is
-    replaced.
-    """
-    tokenizer = read_tokenizer(tokenizer_path)
-    encoded = encoded.drop("text")
+def _decoding(tokenizer: str) -> Callable[[Batches], Batches]:
+    """Batches with ids to the same batches with their text."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         vocabulary, _ = _vocabulary(tokenizer)
         known = [*vocabulary, b""]
         for batch in batches:
@@ -107,5 +97,41 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
                 texts = [b"".join(pieces[a:b]).decode(errors="replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
 
+    return run
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+
+
+def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Token ids of every text, as the tokenizer file gives them without added special tokens.
+
+    Returns, for every row: doc_id, ids (array of int). Other columns are not
+    read. A null or empty text has no ids. The string of a special token inside
+    a text becomes that token, as in the tokenizers library.
+    """
+    return _texts(docs, id_col, text_col).mapInArrow(_encoding(read_tokenizer(tokenizer_path)), "doc_id long, ids array<int>")
+
+
+def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add ``text``, decoded from ``ids`` with special tokens kept.
+
+    Null ids decode to an empty text, ids outside the vocabulary to nothing, and
+    bytes that are no UTF-8 to U+FFFD. Other columns are kept; one named text is
+    replaced.
+    """
+    encoded = encoded.drop("text")
     kinds = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in encoded.schema)
-    return encoded.mapInArrow(run, f"{kinds}, text string")
+    return encoded.mapInArrow(_decoding(read_tokenizer(tokenizer_path)), f"{kinds}, text string")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``decode`` of ``encode``: doc_id, ids and the text decoded from them.
+
+    Both run in one Python worker, so the ids do not travel to a second one, and
+    half as many workers hold a tokenizer.
+    """
+    tokenizer = read_tokenizer(tokenizer_path)
+    encoding, decoding = _encoding(tokenizer), _decoding(tokenizer)
+    return _texts(docs, id_col, text_col).mapInArrow(lambda batches: decoding(encoding(batches)), "doc_id long, ids array<int>, text string")

@@ -88,7 +88,6 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text decoded from them."""
-    path = _tokenizer("byte_bpe_50k.json")
-    decoded = bpe.decode(bpe.encode(_table(spark, tables_dir, "documents"), path), path)
+    decoded = bpe.encode_and_decode(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
     ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -103,10 +103,12 @@ def test_near_duplicates_in_blocks(spark, monkeypatch):
 def test_bpe_round_trip(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    for r in bpe.decode(bpe.encode(docs, path), path).collect():
+    in_one = bpe.encode_and_decode(docs, path)
+    assert in_one.count() == docs.count()
+    for r in [*bpe.decode(bpe.encode(docs, path), path).collect(), *in_one.collect()]:
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert (r.ids, r.text) == (ids, library.decode(ids, skip_special_tokens=False))
-    assert bpe.decode(bpe.encode(empty, path), path).count() == 0
+    assert bpe.decode(bpe.encode(empty, path), path).count() == bpe.encode_and_decode(empty, path).count() == 0
 
 
 def test_token_files(docs, texts, empty):
