@@ -17,6 +17,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -106,17 +107,12 @@ def _write(folder: str, dictionary: bytes, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for batch in batches for k in range(0, batch.num_rows, 500) for r in batch.slice(k, 500).to_pylist())
         for row in rows:
-            both = _with_first(row, rows)
-            yield pa.RecordBatch.from_pylist(list(archive(both)), schema=pa.schema([("path", pa.string()), ("n_records", pa.int64())]))
+            # Unlike a generator, a chain leaves the rows open for the next archive when it is dropped.
+            yield pa.RecordBatch.from_pylist(list(archive(chain([row], rows))), schema=pa.schema([("path", pa.string()), ("n_records", pa.int64())]))
 
     return write
 
 
-def _with_first(first: dict, rest: Iterator[dict]) -> Iterator[dict]:
-    yield first
-    yield from rest
-
-
 def read_archives(archives: DataFrame) -> DataFrame:
     """Records of the listed archives.
 

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+import pyarrow as pa
+
 from fleetpulse.llm import chat, urls, warc
 
 
@@ -21,6 +23,15 @@ def test_archives(spark):
     assert warc.read_archives(warc.write_archives(few.limit(0))).count() == 0
 
 
+def test_full_archives_are_followed_by_others(tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 1000)
+    pages = [{"page_id": k, "url": "u", "payload": b"%d" % k, "size": 1, "sha1": hashlib.sha1(b"%d" % k).hexdigest(), "first": k} for k in range(50)]
+    batches = [pa.RecordBatch.from_pylist(pages[:20]), pa.RecordBatch.from_pylist(pages[20:])]
+    archives = list(warc._write(tmp_path.as_uri(), b"", "2025-01-01T00:00:00Z")(iter(batches)))
+    assert len(archives) > 2 and sum(n for a in archives for n in a["n_records"].to_pylist()) == 50
+    assert [k for b in warc._read(iter(archives)) for k in b["page_id"].to_pylist()] == list(range(50))
+
+
 def test_url_verdicts(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
     cases = {
