@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.tables import saved
 from fleetpulse.llm.words import hashes, let, window_starts, words
 
-#: Positions of the words that count; the words between them may differ.
-MASKS = ((0, 1, 3, 4, 7, 8), (0, 2, 3, 5, 8, 9))
+#: Positions of the words that count; the words between them may differ. Together they
+#: hit every item of 9 to 16 words of which 75 percent are left, whichever were replaced.
+MASKS = ((0, 1, 3, 4), (0, 2, 3, 5), (0, 1, 2, 6, 7, 8))
+#: Shorter items are too common as ordinary phrases.
+MIN_ITEM_WORDS = 9
 #: Words compared around a hit, and how many of them must be equal, in percent.
 CONTEXT = 16
 MIN_EQUAL_PCT = 75
@@ -47,7 +50,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_equal_pct: int
     least ``min_equal_pct`` percent are equal. Null and empty texts, and items of
     fewer than nine words, overlap with nothing. Repeated rows give one row.
     """
-    items = benchmark.select("item_id", words(F.lower("text")).alias("item_words")).where(F.size("item_words") > 0).distinct()
+    items = benchmark.select("item_id", words(F.lower("text")).alias("item_words")).where(F.size("item_words") >= MIN_ITEM_WORDS).distinct()
     seeds = saved(items.select("item_id", "item_words", F.inline(_seeds(hashes(F.col("item_words"))))).withColumnRenamed("at", "item_at"), "seeds")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)

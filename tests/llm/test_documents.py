@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 from tokenizers import Tokenizer
@@ -172,6 +173,16 @@ def test_benchmark_overlaps(spark, docs, empty):
     assert decontaminate.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("n_words", "n_replaced"), [(9, 2), (12, 3), (15, 3), (16, 4)])
+def test_benchmark_items_are_found_whichever_words_were_replaced(spark, n_words, n_replaced):
+    item = [f"word{k}" for k in range(n_words)]
+    replaced = list(combinations(range(n_words), n_replaced))
+    leaks = [(k, " ".join("other" if i in gone else w for i, w in enumerate(item))) for k, gone in enumerate(replaced)]
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(item[:8]))], "item_id long, text string")
+    found = decontaminate.benchmark_overlaps(spark.createDataFrame(leaks, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_equal) for r in found) == [(k, 0, n_words - n_replaced) for k in range(len(replaced))]
+
+
 def test_personal_data(spark, docs, empty):
     # Invented personal data and secrets.
     secret = hashlib.sha1(b"made up").hexdigest()
