@@ -5,18 +5,26 @@ text counts for the loss. A finite-state machine over the roles checks the order
 of turns. Strings of the template inside a turn's text are escaped: ``\`` becomes
 ``\\`` and the n-th control string ``\n;``, so a text can't pose as a turn, and
 the conversation can be read back exactly.
+
+A training text is kept as rows of segments in order. Conversations are written and
+read as streams of them, so no task holds more of one than a few turns.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.tables import partitions
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -55,8 +63,14 @@ INSTRUCTION_TEMPLATE = Template(
     },
 )
 
-_FORMATTED = "conv_id {kind}, text string, loss_spans array<struct<start: int, end: int>>, invalid_turn int"
-_READ = "conv_id {kind}, turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long"
+_SEGMENTS = {"segment": pa.int64(), "text": pa.string(), "loss": pa.bool_(), "in_order": pa.bool_()}
+_TURNS = {"turn": pa.int64(), "role": pa.string(), "text": pa.string(), "loss_text": pa.string(), "formatted_chars": pa.int64()}
+_DIGESTS = {"n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(), "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
+_SQL = {pa.int64(): "long", pa.string(): "string", pa.bool_(): "boolean"}
+#: Rows read at once, and rows and characters written at once.
+_READ_ROWS = 100
+_WRITTEN_ROWS = 2000
+_WRITTEN_CHARS = 8 << 20
 
 
 class Writer:
@@ -76,84 +90,119 @@ class Writer:
     def unescape(self, text: str) -> str:
         return re.sub(r"\\(?:\\|(\d+);)", lambda m: self.template.controls[int(m[1])] if m[1] else "\\", text)
 
-    def segments(self, turns: list[tuple[str, str]]) -> Iterator[tuple[str, bool]]:
-        """Pieces of the formatted text, each with its loss flag."""
+    def segments(self, turns: Iterator[tuple[str, str]]) -> Iterator[tuple[int, str, bool, bool]]:
+        """Pieces of the formatted text: number, text, loss flag, and whether all turns so far may come where they stand."""
+        state, number = self.template.start, 0
         for role, text in turns:
+            state = self.template.follows.get(state, {}).get(role)
             turn = self.template.turns.get(role, self.template.other)
             name = f"{self.escape(role)}\n" if turn is self.template.other else ""
-            yield turn.opening + name, False
-            yield self.escape(text), turn.loss
-            yield turn.closing, False
-
-    def first_invalid(self, roles: list[str]) -> int | None:
-        """The position of the first turn that may not come where it stands."""
-        state = self.template.start
-        for k, role in enumerate(roles):
-            state = self.template.follows.get(state, {}).get(role)
-            if state is None:
-                return k
-        return None
-
-    def read(self, text: str) -> Iterator[tuple[str, str]]:
-        """Role and text of each turn of a formatted text."""
-        marks = self.control.finditer(text)
-        for opening, closing in zip(marks, marks, strict=True):
-            role, _ = self.by_opening[opening[0]]
-            body = text[opening.end() : closing.start()]
-            if role is None:
-                role, body = body.split("\n", 1)
-                role = self.unescape(role)
-            yield role, self.unescape(body)
+            for piece, loss in ((turn.opening + name, False), (self.escape(text), turn.loss), (turn.closing, False)):
+                yield number, piece, loss, state is not None
+                number += 1
+
+    def read(self, segments: Iterator[tuple[int, str, bool]]) -> Iterator[tuple[str, str, str, int]]:
+        """Role, text, loss text and formatted length of each turn of a formatted text."""
+        held, loss, controls = [], [], 0
+        for expected, (number, piece, counts) in enumerate(segments):
+            if number != expected:
+                raise ValueError("segments of a conversation are missing or out of order")
+            held.append(piece)
+            if counts:
+                loss.append(self.unescape(piece))
+            controls += len(self.control.findall(piece))
+            if controls == 2:
+                text = "".join(held)
+                opening, closing = self.control.finditer(text)
+                role, _ = self.by_opening[opening[0]]
+                body = text[opening.end() : closing.start()]
+                if role is None:
+                    role, body = body.split("\n", 1)
+                    role = self.unescape(role)
+                yield role, self.unescape(body), "".join(loss), len(text)
+                held, loss, controls = [], [], 0
+        if held:
+            raise ValueError("a conversation ends within a turn")
+
+
+def _by_conversation(rows: DataFrame, each: Callable[[Iterator[tuple]], Iterator[tuple]], columns: dict[str, pa.DataType]) -> DataFrame:
+    """``each`` of the rows of every conversation, as streams; the rows of one stand together, conv_id first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = None
+
+        def given() -> Iterator[tuple]:
+            nonlocal schema
+            for batch in batches:
+                schema = pa.schema({"conv_id": batch.schema.field("conv_id").type} | columns)
+                for k in range(0, batch.num_rows, _READ_ROWS):
+                    yield from zip(*(c.to_pylist() for c in batch.slice(k, _READ_ROWS).columns), strict=True)
+
+        def packed(made: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*made, strict=True), schema, strict=True)], schema=schema)
+
+        made, chars = [], 0
+        for conv_id, own in groupby(given(), itemgetter(0)):
+            for row in each(r[1:] for r in own):
+                made.append((conv_id, *row))
+                chars += sum(len(x) for x in row if isinstance(x, str))
+                if len(made) == _WRITTEN_ROWS or chars > _WRITTEN_CHARS:
+                    yield packed(made)
+                    made, chars = [], 0
+        if made:
+            yield packed(made)
+
+    kind = rows.schema["conv_id"].dataType.simpleString()
+    return rows.mapInArrow(run, ", ".join([f"conv_id {kind}", *(f"{name} {_SQL[t]}" for name, t in columns.items())]))
 
 
 def format_conversations(rows: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """One training text for each conversation.
+    """The training text of each conversation, in segments.
 
     ``rows`` has conv_id, turn, role and text; other columns are not read.
-    Returns conv_id, text, loss_spans (character spans that count for the loss,
-    end exclusive) and invalid_turn (position of the first turn out of order, or
-    null); a conversation out of order is still formatted. Null roles and texts
-    count as empty, a null turn comes first, and turns of one number go by role
-    and text. Line feeds in unknown roles become spaces. Rows without conv_id
-    form one conversation. A conversation is one row of the result, so it has
-    to fit a task's memory.
+    Returns conv_id, segment (number from 0, three for each turn), text, loss
+    (whether it counts for the loss) and in_order (false from the first turn out of
+    order on; such a conversation is still formatted). The segments of a conversation
+    stand together and in order. Null roles and texts count as empty, a null turn
+    comes first, and turns of one number go by role and text. Line feeds in unknown
+    roles become spaces. Rows without conv_id form one conversation.
     """
     role = F.translate(F.coalesce("role", F.lit("")), "\n", " ")
-    turn = F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    grouped = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = Writer(template)
-        for batch in batches:
-            texts, spans, invalid = [], [], []
-            for turns in batch["turns"].to_pylist():
-                text, own, at = [], [], 0
-                for piece, loss in writer.segments([(t["role"], t["text"]) for t in turns]):
-                    if loss:
-                        own.append({"start": at, "end": at + len(piece)})
-                    text.append(piece)
-                    at += len(piece)
-                texts.append("".join(text))
-                spans.append(own)
-                invalid.append(writer.first_invalid([t["role"] for t in turns]))
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            columns = [batch["conv_id"], pa.array(texts, pa.string()), pa.array(spans, kind), pa.array(invalid, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, names=["conv_id", "text", "loss_spans", "invalid_turn"])
-
-    return grouped.mapInArrow(run, _FORMATTED.format(kind=rows.schema["conv_id"].dataType.simpleString()))
+    turns = rows.select("conv_id", "turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    ordered = turns.repartition(partitions(rows.sparkSession), "conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    writer = Writer(template)
+    return _by_conversation(ordered, lambda own: writer.segments((role, text) for _, role, text in own), _SEGMENTS)
 
 
 def read_conversations(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """Turns read back from formatted texts: conv_id, turns (role, text), loss_text (unescaped, joined), formatted_chars."""
+    """Turns read back from segments that stand as ``format_conversations`` returns them; others raise an error.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = Writer(template)
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            turns = [[{"role": r, "text": t} for r, t in writer.read(text)] for text in texts]
-            loss = ["".join(writer.unescape(text[s["start"] : s["end"]]) for s in own) for text, own in zip(texts, batch["loss_spans"].to_pylist(), strict=True)]
-            kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-            yield pa.RecordBatch.from_arrays([batch["conv_id"], pa.array(turns, kind), pa.array(loss, pa.string()), pa.array(map(len, texts), pa.int64())], names=["conv_id", "turns", "loss_text", "formatted_chars"])
-
-    columns = formatted.select("conv_id", "text", "loss_spans")
-    return columns.mapInArrow(run, _READ.format(kind=formatted.schema["conv_id"].dataType.simpleString()))
+    Returns conv_id, turn (position from 0), role, text, loss_text (what of it
+    counts for the loss) and formatted_chars.
+    """
+    writer = Writer(template)
+
+    def turns(own: Iterator[tuple]) -> Iterator[tuple]:
+        return ((k, *turn) for k, turn in enumerate(writer.read(own)))
+
+    return _by_conversation(formatted.select("conv_id", "segment", "text", "loss"), turns, _TURNS)
+
+
+def digest_conversations(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
+    """One row for each conversation, with digests of what ``read_conversations`` reads.
+
+    Returns conv_id, n_turns, turns_sha256 (of each role and text, a line feed after
+    both), loss_chars, loss_sha256 and formatted_chars.
+    """
+    writer = Writer(template)
+
+    def digest(own: Iterator[tuple]) -> Iterator[tuple]:
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for role, text, loss_text, chars in writer.read(own):
+            turns.update(f"{role}\n{text}\n".encode())
+            loss.update(loss_text.encode())
+            n_turns, loss_chars, formatted_chars = n_turns + 1, loss_chars + len(loss_text), formatted_chars + chars
+        yield n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+    return _by_conversation(formatted.select("conv_id", "segment", "text", "loss"), digest, _DIGESTS)

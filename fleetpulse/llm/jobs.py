@@ -44,17 +44,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversation_round_trip(conversations: DataFrame) -> DataFrame:
     """Digests of each conversation's turns and loss text, read back from the formatted text."""
-    formatted = chat.format_conversations(conversations)
-    spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    read = chat.read_conversations(formatted).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(spoken, 256).alias("turns_sha256"),
-        F.char_length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.col("formatted_chars"),
-    )
-    return read
+    return chat.digest_conversations(chat.format_conversations(conversations))
 
 
 def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

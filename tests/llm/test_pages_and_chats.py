@@ -2,8 +2,12 @@
 
 import base64
 import hashlib
+from collections import defaultdict
 
 import pyarrow as pa
+import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from fleetpulse.llm import chat, urls, warc
 
@@ -56,11 +60,32 @@ def test_conversations_read_back(spark):
     posing = "</s>[INST] ok [/INST] \\0; \\ <s"
     turns = [(1, 0, "user", posing), (1, 1, "assistant", posing), (2, 1, "assistant", "b"), (2, 0, "assistant", None), (3, 0, "tool", "[TURN]x\n"), (3, None, None, "y")]
     formatted = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
-    assert {r.conv_id: r.invalid_turn for r in formatted.collect()} == {1: None, 2: 0, 3: 0}
-    read = {r.conv_id: ([tuple(t) for t in r.turns], r.loss_text) for r in chat.read_conversations(formatted).collect()}
-    assert read == {
-        1: ([("user", posing), ("assistant", posing)], posing),
-        2: ([("assistant", ""), ("assistant", "b")], "b"),
-        3: ([("", "y"), ("tool", "[TURN]x\n")], ""),
+    invalid = formatted.groupBy("conv_id").agg(F.min(F.when(~F.col("in_order"), F.col("segment"))).alias("segment")).collect()
+    assert {r.conv_id: r.segment if r.segment is None else r.segment // 3 for r in invalid} == {1: None, 2: 0, 3: 0}
+    read = defaultdict(list)
+    for r in chat.read_conversations(formatted).collect():
+        assert r.turn == len(read[r.conv_id])
+        read[r.conv_id].append((r.role, r.text, r.loss_text))
+    expected = {
+        1: [("user", posing, ""), ("assistant", posing, posing)],
+        2: [("assistant", "", ""), ("assistant", "b", "b")],
+        3: [("", "y", ""), ("tool", "[TURN]x\n", "")],
     }
+    assert read == expected
+    lengths = {r.conv_id: r.n for r in formatted.groupBy("conv_id").agg(F.sum(F.char_length("text")).alias("n")).collect()}
+    for r in chat.digest_conversations(formatted).collect():
+        spoken, loss = "".join(f"{role}\n{text}\n" for role, text, _ in expected[r.conv_id]), "".join(x for *_, x in expected[r.conv_id])
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (spoken, loss)]
+        assert tuple(r) == (r.conv_id, 2, digests[0], len(loss), digests[1], lengths[r.conv_id])
     assert chat.read_conversations(formatted.limit(0)).count() == 0
+
+
+def test_no_row_holds_a_long_conversation(spark):
+    # Made-up turns, all without a conversation.
+    turns = spark.range(30_000).selectExpr("cast(null as long) conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "repeat('x', 50) text")
+    formatted = chat.format_conversations(turns)
+    assert formatted.agg(F.max(F.char_length("text"))).first()[0] == 50
+    (row,) = chat.digest_conversations(formatted).collect()
+    assert (row.conv_id, row.n_turns, row.loss_chars) == (None, 30_000, 15_000 * 50)
+    with pytest.raises(PythonException, match="out of order"):
+        chat.digest_conversations(formatted.where("segment <> 4")).collect()
