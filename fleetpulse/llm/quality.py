@@ -21,7 +21,8 @@ from fleetpulse.llm.words import hashes, let, window_starts, words
 BUCKETS = 1 << 16
 #: Trusted documents are the labelled good ones, at most this many, taken by hash.
 TRUSTED_DOCS = 10_000
-SMOOTHING = 1.0
+#: Sequences of the raw corpus that are added to those of the trusted documents.
+SMOOTHING = 1 << 16
 MIN_SCORE = -0.3
 MIN_WORDS = 50
 MAX_REPEATED_PCT = 50
@@ -92,8 +93,9 @@ def sequence_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
     all_raw, all_good = counts.agg(F.sum("raw"), F.sum("good")).first()
     if not all_good:
         return counts.select("bucket", F.lit(0.0).alias("weight"))
-    by_good = (F.col("good") + SMOOTHING) / (all_good + SMOOTHING * BUCKETS)
-    by_raw = (F.col("raw") + SMOOTHING) / (all_raw + SMOOTHING * BUCKETS)
+    by_raw = F.col("raw") / all_raw
+    # Smoothed towards the raw corpus: the fewer trusted documents, the closer all weights are to 0.
+    by_good = (F.col("good") + SMOOTHING * by_raw) / (all_good + SMOOTHING)
     return counts.select("bucket", F.log(by_good / by_raw).alias("weight"))
 
 

@@ -159,6 +159,14 @@ def test_quality_tells_junk_from_trusted_text(spark):
     assert min(score[k] for k in range(30, 60)) > quality.MIN_SCORE > max(score[k] for k in range(60, 120))
 
 
+def test_quality_keeps_unlike_text_when_few_documents_are_trusted(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(60)}" for _ in range(500)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
+    assert quality.judge_quality(docs, labels).where("not kept").count() == 0
+
+
 def test_benchmark_overlaps(spark, docs, empty):
     rng = random.Random(11)
     items = [_random_text(rng, 20).split(" ") for _ in range(3)]
