@@ -69,10 +69,13 @@ def write_archives(pages: DataFrame, folder: str | None = None, date: str = "202
     folder = folder or work_dir(pages.sparkSession, "archives")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
-    small = rows.where(F.octet_length("payload") <= SAMPLE_RECORD_BYTES).orderBy("sha1").limit(SAMPLE_RECORDS)
+    size = F.max(F.octet_length("payload")).cast("long")
+    payloads = saved(rows.groupBy("sha1").agg(F.min("page_id").alias("first"), size.alias("size")), "payloads")
+    # Each payload once: copies would crowd out the others and teach the dictionary nothing.
+    chosen = payloads.where(F.col("size") <= SAMPLE_RECORD_BYTES).orderBy("sha1").limit(SAMPLE_RECORDS).select("sha1")
+    small = rows.join(F.broadcast(chosen), "sha1").dropDuplicates(["sha1"]).orderBy("sha1")
     dictionary = _train([_record(r.page_id, r.url, bytes(r.payload), len(r.payload), r.sha1, None, date) for r in small.collect()])
-    first = rows.groupBy("sha1").agg(F.min("page_id").alias("first"))
-    typed = rows.join(first, "sha1").withColumn("size", F.octet_length("payload").cast("long"))
+    typed = rows.join(payloads, "sha1")
     stored = F.when(F.col("first").isNull() | F.col("page_id").eqNullSafe(F.col("first")), F.col("payload"))
     typed = typed.select("page_id", "url", stored.alias("payload"), "size", "sha1", "first")
     return saved(typed.mapInArrow(_write(folder, dictionary, date), "path string, n_records long"), "archive-list")

@@ -36,6 +36,15 @@ def test_full_archives_are_followed_by_others(tmp_path, monkeypatch):
     assert [k for b in warc._read(iter(archives)) for k in b["page_id"].to_pylist()] == list(range(50))
 
 
+def test_dictionary_is_trained_on_distinct_payloads(spark, monkeypatch):
+    texts = sorted((f"page {k}" for k in range(20)), key=lambda x: hashlib.sha1(x.encode()).hexdigest())
+    pages = spark.createDataFrame(list(enumerate(texts[:1] * 600 + texts)), "page_id long, html string").selectExpr("page_id", "'u' url", "html")
+    samples = []
+    monkeypatch.setattr(warc, "_train", lambda records: samples.extend(records) or b"")
+    assert warc.read_archives(warc.write_archives(pages)).count() == 620
+    assert [r.split(b"\r\n\r\n")[2].decode() for r in samples] == texts
+
+
 def test_url_verdicts(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
     cases = {
