@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import bpe, chat, decontaminate, neardup, passages, pii, quality, token_files, urls, warc
+from fleetpulse.llm import bpe, chat, decontaminate, language, neardup, passages, pii, quality, spelling, token_files, urls, warc, whitening
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
@@ -81,3 +81,21 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = bpe.encode_and_decode(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
     ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learnt from two thirds of them; held_out marks the others."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = language.identify_languages(docs, language.learn_languages(docs.where(~held_out)))
+    return found.withColumn("held_out", held_out)
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual form of every word of the documents."""
+    return spelling.group_spellings(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitened coordinates of every embedding; deviation is null where it exceeds 64 bits."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
