@@ -3,10 +3,11 @@
 One code serves a whole data set; its lengths come from the global counts of all
 ids. A file holds documents in ascending order:
 
-    8 bytes   the mark ``FPTOK001``
+    8 bytes   the mark ``FPTOK002``
     4 x 8     little-endian counts: vocabulary size, documents, checkpoints, bytes of codes
     sections  code length of each id (1 byte each); document ids (int64);
-              ids per document (int64); checkpoints (int64); codes
+              whether each document has an id (1 byte); ids per document (int64);
+              checkpoints (int64); codes
 
 Each document starts at a whole byte. A checkpoint is the bit offset of every
 512th id of a document, its first included, so a reader can start at any of them
@@ -19,6 +20,7 @@ wrong or double document.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 
@@ -29,19 +31,56 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.encoding import ENCODED_BYTES, fragment_encoder, read_tokenizer
+from fleetpulse.llm.encoding import fragment_encoder, read_tokenizer
 from fleetpulse.llm.huffman import BLOCK, Code, code_lengths
 from fleetpulse.llm.tables import partitions, saved
 from fleetpulse.llm.text import Words, slices
 from fleetpulse.sources.stores import work_dir
 
-MARK = b"FPTOK001"
+MARK = b"FPTOK002"
 FILE_BYTES = 16 << 20
 _IDS_AT_ONCE = 1 << 21
+_TEXT_BYTES = 4 << 20  # encoded at a time
 _CODED = "doc_id long, n_tokens long, codes binary, checkpoints binary"
 _FILES = "part int, seq int, path string, n_docs long, n_tokens long"
 
 
+# A split rule of tokenizers in which letters, single digits and other characters
+# never share a token, except after an apostrophe.
+_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# ASCII characters by kind; 0 for those beside which a word is never cut: white
+# space, the apostrophe, and the bar of special tokens.
+_KIND = np.zeros(256, dtype=np.uint8)
+_KIND[33:127] = 3
+_KIND[48:58] = 2
+_KIND[65:91] = _KIND[97:123] = 1
+_KIND[[39, 124]] = 0
+
+
+def _keeps_kinds_apart(tokenizer: str) -> bool:
+    """Whether a tokenizer ignores case and splits by ``_APART``."""
+    rules = json.loads(tokenizer)
+    normalizers = (rules["normalizer"] or {}).get("normalizers", [])
+    splits = (rules["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    return {"type": "Lowercase"} in normalizers and splits[0].get("pattern") == {"Regex": _APART}
+
+
+def _fragments(data: np.ndarray, words: Words, apart: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes, starts and ends of runs that are encoded alike alone and in the text.
+
+    These are words; if the tokenizer keeps kinds of characters ``apart``, their
+    parts in lower case, of which there are far fewer distinct ones.
+    """
+    if not apart:
+        return data, words.starts, words.ends
+    kind = _KIND[data]
+    cuts = 1 + np.flatnonzero((kind[:-1] > 0) & (kind[1:] > 0) & ((kind[:-1] != kind[1:]) | (kind[1:] == 2)))
+    if b"<|" not in data.tobytes():  # the case of special tokens counts
+        data = np.where((data >= 65) & (data < 91), data + 32, data).astype(np.uint8)
+    return data, np.sort(np.concatenate([words.starts, cuts])), np.sort(np.concatenate([words.ends, cuts]))
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Ids of every text with ``end_id`` appended: doc_id, ids (little-endian unsigned 32-bit integers).
 
@@ -51,11 +90,11 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "d
     tokenizer = read_tokenizer(tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = fragment_encoder(tokenizer)
+        encoder, apart = fragment_encoder(tokenizer), _keeps_kinds_apart(tokenizer)
         for batch in batches:
-            for a, b, data, offsets in slices(batch["text"], ENCODED_BYTES):
-                words = Words(data, offsets)
-                ids, first = encoder.encode(data, words.starts, words.ends, words.first)
+            for a, b, data, offsets in slices(batch["text"], _TEXT_BYTES):
+                data, starts, ends = _fragments(data, Words(data, offsets), apart)
+                ids, first = encoder.encode(data, starts, ends, np.searchsorted(starts, offsets))
                 ids, first = np.insert(ids, first[1:], end_id), first + np.arange(len(first))
                 packed = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer((4 * first).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(a, b - a), packed], names=["doc_id", "ids"])
@@ -125,7 +164,8 @@ def _encode(lengths: np.ndarray):
 def _write(lengths: np.ndarray, folder: str):
     def put(rows: list[dict], part: int, seq: int) -> pa.RecordBatch:
         at = np.cumsum([0] + [len(r["codes"]) for r in rows])
-        docs = np.array([-1 if r["doc_id"] is None else r["doc_id"] for r in rows], dtype="<i8")
+        docs = np.array([r["doc_id"] or 0 for r in rows], dtype="<i8")
+        given = np.array([r["doc_id"] is not None for r in rows])
         counts = np.array([r["n_tokens"] for r in rows], dtype="<i8")
         checkpoints = np.concatenate([np.frombuffer(r["checkpoints"], dtype=np.int64) + 8 * k for r, k in zip(rows, at, strict=False)])
         store, path = fs.FileSystem.from_uri(folder)
@@ -133,7 +173,7 @@ def _write(lengths: np.ndarray, folder: str):
         name = f"tokens-{part:06d}-{seq:04d}-{uuid.uuid4().hex[:12]}.bin"
         with store.open_output_stream(f"{path}/{name}", compression=None) as file:
             file.write(MARK + np.array([len(lengths), len(rows), len(checkpoints), at[-1]], dtype="<i8").tobytes() + lengths.tobytes())
-            file.write(docs.tobytes() + counts.tobytes() + checkpoints.astype("<i8").tobytes())
+            file.write(docs.tobytes() + given.tobytes() + counts.tobytes() + checkpoints.astype("<i8").tobytes())
             for r in rows:
                 file.write(r["codes"])
         row = {"part": part, "seq": seq, "path": f"{folder}/{name}", "n_docs": len(rows), "n_tokens": int(counts.sum())}
@@ -157,8 +197,7 @@ def _write(lengths: np.ndarray, folder: str):
 def read_token_files(files: DataFrame) -> DataFrame:
     """Documents of the listed files: doc_id, start (ids before it in all files), ids.
 
-    ``ids`` holds little-endian unsigned 32-bit integers, as written. Ids of
-    documents may not be -1, which stands for null.
+    ``ids`` holds little-endian unsigned 32-bit integers, as written.
     """
     parts = partitions(files.sparkSession)
     order = Window.orderBy("part", "seq")  # one row for each file
@@ -175,7 +214,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 raise ValueError(f"{row['path']} is no token file")
             n_ids, n_docs, n_checkpoints, _ = np.frombuffer(file.read(32), dtype="<i8").tolist()
             code = Code(np.frombuffer(file.read(n_ids), dtype=np.uint8))
-            docs, counts, bits = (np.frombuffer(file.read(8 * n), dtype="<i8") for n in (n_docs, n_docs, n_checkpoints))
+            docs, given = np.frombuffer(file.read(8 * n_docs), dtype="<i8"), np.frombuffer(file.read(n_docs), dtype=bool)
+            counts, bits = (np.frombuffer(file.read(8 * n), dtype="<i8") for n in (n_docs, n_checkpoints))
             codes_at, end = file.tell(), file.size()
             blocks = -(-counts // BLOCK)
             first_block = np.concatenate([[0], np.cumsum(blocks)])
@@ -193,7 +233,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 cuts = first_id[a : b + 1] - first_id[a]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(docs[a:b], pa.int64(), mask=docs[a:b] == -1),
+                        pa.array(docs[a:b], pa.int64(), mask=~given[a:b]),
                         pa.array(row["start"] + first_id[a:b], pa.int64()),
                         pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]),
                     ],

@@ -8,10 +8,12 @@ import zlib
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fleetpulse.llm import bpe, decontaminate, neardup, passages, pii, quality, token_files
+from fleetpulse.llm import bpe, decontaminate, encoding, neardup, passages, pii, quality, token_files
+from fleetpulse.llm.text import Words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, words int, ids string, path string"  # extra columns whose names clash
@@ -112,6 +114,32 @@ def test_bpe_round_trip(docs, texts, empty):
     assert bpe.decode(bpe.encode(empty, path), path).count() == bpe.encode_and_decode(empty, path).count() == 0
 
 
+# Made up: contractions, digits, marks and special tokens in every neighbourhood.
+MIXED = [
+    "It's (A)b.c 1's x1'S 22<|endoftext|>ab <|ENDOFTEXT|> .'s '.s 'vex can't've a|b ÀÉ.Ab ½3",
+    "<|startoftext|>a b<|startoftext|> e\u0301.\u0301a E\u03011",
+    "don''t 'S!'s \u212a's <|start oftext|>",
+]
+
+
+def test_fragments_are_encoded_as_in_their_text(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    monkeypatch.setattr(encoding, "_REMEMBERED", 8)  # forget nearly everything between texts
+    encoder = encoding.FragmentEncoder(encoding.read_tokenizer(path))
+    for text in [*MIXED, *MIXED, *(x.lower() for x in MIXED), " ".join(MIXED)]:
+        data = np.frombuffer(f"{text}\n".encode(), dtype=np.uint8)
+        data, starts, ends = token_files._fragments(data, Words(data, np.array([0, len(data)])), apart=True)
+        ids, _ = encoder.encode(data, starts, ends, np.array([0, len(starts)]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_token_files_keep_any_document_id(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(-1, "one"), (None, "two three"), (0, None)], "doc_id long, text string")
+    assert {(r.doc_id, len(r.ids) // 4) for r in token_files.stored_tokens(docs, path, end_id=1).collect()} == {(-1, 2), (None, 3), (0, 1)}
+
+
 def test_token_files(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
