@@ -8,6 +8,8 @@ computed from calendar days and time of day for the same reason (a
 ``timestamp_diff`` on naive values goes through the session time zone).
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,3 +78,8 @@ def hours_ago(ts: Column | str, hours: float) -> Column:
     """``ts`` minus a number of hours (naive arithmetic, no time zone)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(hours) * 3600.0))
+
+
+def naive_literal(value: datetime) -> Column:
+    """A naive timestamp literal; ``F.lit`` would send it through the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -175,15 +175,19 @@ def speed_quantiles(obs: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def store_coverage(detail: DataFrame, metrics: DataFrame, retention_hours: int = 168) -> DataFrame:
     """Sizes of both stores and the detail table's time span against retention."""
+    return coverage_report(detail.agg(F.count(F.lit(1)).alias("detail_rows"), F.min("snapshot_ts").alias("oldest"),
+                                      F.max("snapshot_ts").alias("newest")), metrics, retention_hours)
+
+
+def coverage_report(summary: DataFrame, metrics: DataFrame, retention_hours: int = 168) -> DataFrame:
+    """``store_coverage`` from the detail table's one-row summary (detail_rows, oldest, newest)."""
     days = retention_hours // 24
-    stats = detail.agg(F.count(F.lit(1)).alias("detail_rows"),
-                       F.min("snapshot_ts").alias("_lo"), F.max("snapshot_ts").alias("_hi"))
-    span = minutes_between(F.col("_lo"), F.col("_hi")) / 60.0
+    span = minutes_between(F.col("oldest"), F.col("newest")) / 60.0
     text = F.when(F.col("span_hours") < 24, F.concat(
         F.format_string("%.1f", round_like_python_1(F.col("span_hours"))), F.lit(f"h of {days} days"))
     ).otherwise(F.concat(F.format_string("%.1f", round_like_python_1(F.col("span_hours") / 24.0)),
                          F.lit(f" of {days} days")))
-    return stats.select(
+    return summary.select(
         "detail_rows", metrics.select(F.count(F.lit(1))).scalar().alias("metric_rows"),
         span.alias("span_hours"),
     ).withColumn("span_text", F.when(F.col("span_hours").isNotNull(), text))

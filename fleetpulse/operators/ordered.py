@@ -6,9 +6,13 @@ the order column's range at fixed bounds, aggregate each part, carry the running
 value across the (few) parts, then finish inside each part.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.times import naive_literal
+
 _AGGS = {"max": F.max, "sum": F.sum, "min": F.min}
 
 
@@ -30,7 +34,8 @@ def _bounds(df: DataFrame, order_col: str) -> list:
 def _part_of(value: Column, bounds: list) -> Column:
     if not bounds:
         return F.lit(0)
-    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound <= value))
+    fixed = [naive_literal(b) if isinstance(b, datetime) else F.lit(b) for b in bounds]
+    return F.size(F.filter(F.array(*fixed), lambda bound: bound <= value))
 
 
 def prefix_aggregate(df: DataFrame, order_col: str, value_col: str, how: str = "max",

@@ -8,14 +8,12 @@ from fleetpulse.plans import inputs
 
 def vehicle_activity(spark: SparkSession, tables_dir: str, hours: float = 1) -> DataFrame:
     """Per carrier and plate in the trailing hour: ever moved, observation count."""
-    rows, newest = inputs.detail_and_newest(spark, tables_dir)
-    return activity.vehicle_activity(rows, hours, newest)
+    return activity.vehicle_activity(inputs.recent_detail(spark, tables_dir, hours), hours)
 
 
 def window_activity(spark: SparkSession, tables_dir: str, hours: float = 1) -> DataFrame:
     """Per carrier in the trailing hour: distinct vehicles and those that moved."""
-    rows, newest = inputs.detail_and_newest(spark, tables_dir)
-    return activity.window_activity(rows, hours, newest)
+    return activity.window_activity(inputs.recent_detail(spark, tables_dir, hours), hours)
 
 
 def rolling_activity(spark: SparkSession, tables_dir: str, hours: float = 1) -> DataFrame:

@@ -43,8 +43,14 @@ def snapshot_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capture_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missed polls between consecutive snapshots with observations."""
-    return audit.capture_gaps(inputs.observations(spark, tables_dir))
+    """Gaps longer than the capture interval between consecutive snapshots.
+
+    The distinct snapshots are stored first: the scan reads its input twice, and
+    they are few beside the feed.
+    """
+    path = work_dir(spark, "snapshots")
+    inputs.observations(spark, tables_dir).select("snapshot_ts").distinct().write.parquet(path)
+    return audit.capture_gaps(spark.read.parquet(path))
 
 
 def late_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:

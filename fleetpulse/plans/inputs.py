@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators.activity import apply_retention, newest_snapshot
 from fleetpulse.operators.parsing import classify_positions, parse_positions
 from fleetpulse.operators.rollup import dedup_metrics, snapshot_metrics
+from fleetpulse.plans.landing import detail_store
 from fleetpulse.sources.tables import (
     read_carrier_names, read_envelopes, read_metric_history, read_route_catalog,
 )
@@ -30,19 +30,12 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail table after landing the whole feed with 168-hour retention."""
-    return apply_retention(observations(spark, tables_dir))
+    return detail_store(spark, tables_dir).read()
 
 
-def detail_and_newest(spark: SparkSession, tables_dir: str):
-    """The detail table and its newest snapshot as one shared scalar subquery.
-
-    Retention keeps the newest row, so the feed's newest snapshot is also the
-    detail table's; windows on the detail table reuse it instead of nesting a
-    second subquery.
-    """
-    obs = observations(spark, tables_dir)
-    newest = newest_snapshot(obs)
-    return apply_retention(obs, newest=newest), newest
+def recent_detail(spark: SparkSession, tables_dir: str, hours: float) -> DataFrame:
+    """The detail table's last hours, read from those hours' partitions alone."""
+    return detail_store(spark, tables_dir).recent(hours)
 
 
 def feed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

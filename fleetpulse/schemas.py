@@ -36,6 +36,13 @@ OBSERVATION = T.StructType([
 ])
 OBSERVATION_COLUMNS = [f.name for f in OBSERVATION.fields]
 
+# How many rows of each landed capture the detail table holds.
+CAPTURE = T.StructType([
+    T.StructField("ingest_key", T.StringType()),
+    T.StructField("snapshot_ts", T.TimestampNTZType()),
+    T.StructField("rows", T.LongType()),
+])
+
 # Rollup of one snapshot at carrier or carrier-route level.
 METRIC = T.StructType([
     T.StructField("snapshot_ts", T.TimestampNTZType()),

@@ -10,6 +10,8 @@ it needs:
   append, rows older than the newest snapshot minus the retention period
   expire: wholly expired hours are dropped and the one hour that straddles
   the cut-off is rewritten, so a cycle never rewrites more than an hour.
+  A **capture log** beside the data has one row for each stored capture, so
+  the table's size, span and newest snapshot need no scan of it.
 * The **metric history** is upserted: the touched dates are read, merged
   with the new rows keeping the last-written row per metric key, and
   written back with dynamic partition overwrite. Nothing expires.
@@ -30,8 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.functions.times import naive_literal
 from fleetpulse.operators.rollup import dedup_metrics, union_metrics
-from fleetpulse.schemas import METRIC, METRIC_COLUMNS, OBSERVATION, OBSERVATION_COLUMNS
+from fleetpulse.schemas import CAPTURE, METRIC, METRIC_COLUMNS, OBSERVATION, OBSERVATION_COLUMNS
 from fleetpulse.sources.tables import path_exists, read_parquet
 
 DATE_COLUMN = "snapshot_date"
@@ -56,11 +59,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/fleetpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _ntz(value) -> "F.Column":
-    # A naive timestamp literal; F.lit(datetime) would go through the session time zone.
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
 _PARTITION_TYPES = {DATE_COLUMN: T.DateType(), HOUR_COLUMN: T.IntegerType()}
 _PARTITION_VALUES = {DATE_COLUMN: lambda: F.to_date("snapshot_ts"), HOUR_COLUMN: lambda: F.hour("snapshot_ts")}
 
@@ -171,25 +169,73 @@ class _PartitionedTable:
             self.spark.catalog.dropTempView(empty)
 
 
+class CaptureLog(_PartitionedTable):
+    """The captures that the detail table holds, with their row counts.
+
+    One row per ingest key and snapshot, partitioned by capture date: as many
+    rows as captures within the retention period.
+    """
+
+    schema = CAPTURE
+    columns = CAPTURE.fieldNames()
+
+    def refresh(self, detail: "DetailStore", touched: list[tuple], kept: set[tuple], cutoff) -> None:
+        """Counts the touched hours of the detail table again and forgets expired captures.
+
+        Counting what is stored, not what was appended, keeps the log right when
+        a batch is run again after an interrupted append. ``kept`` are the hours
+        that the detail table holds.
+        """
+        if not self.exists():
+            touched = sorted(kept)
+        dates = {(s[0],) for s in touched} | {(cutoff.date(),)} & {(s[0],) for s in kept}
+        counted = detail.read_slots([s for s in touched if s in kept]).groupBy("ingest_key", "snapshot_ts") \
+            .agg(F.count(F.lit(1)).alias("rows"))
+        hour = F.struct(*[_PARTITION_VALUES[c]().alias(c) for c in detail.partitions])
+        again = [F.struct(F.lit(d.isoformat()).cast("date").alias(DATE_COLUMN), F.lit(h).alias(HOUR_COLUMN))
+                 for d, h in touched]
+        others = self.read_slots(dates).select(*self.columns).where(~hour.isin(again))
+        self._overwrite(others.unionByName(counted).where(F.col("snapshot_ts") >= naive_literal(cutoff)))
+        self._drop([d for d in self.slots() if d not in {(s[0],) for s in kept}])
+
+
 class DetailStore(_PartitionedTable):
     """Rolling table of observations, partitioned by capture date and hour.
 
     Maintenance reads only what a cycle needs: partitions come from the file
-    listing, the newest snapshot from the newest hour alone, and expiry looks
-    only at the one hour that can straddle the cut-off. The row count after
-    a cycle comes from Parquet footers, not column data.
+    listing, the newest snapshot and the row count from the capture log, and
+    expiry looks only at the one hour that can straddle the cut-off.
     """
 
     schema = OBSERVATION
     columns = OBSERVATION_COLUMNS
     partitions = (DATE_COLUMN, HOUR_COLUMN)
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        # A name with an underscore is no part of the table to Spark's readers.
+        self.captures = CaptureLog(spark, f"{self.path}/_captures")
+
     def newest(self, slots: list[tuple] | None = None):
-        """The newest stored snapshot, read from the newest hour partition."""
+        """The newest stored snapshot, from the capture log's newest date."""
         slots = self.slots() if slots is None else slots
         if not slots:
             return None
-        return self.read_slots([slots[-1]]).agg(F.max("snapshot_ts")).collect()[0][0]
+        logged = self.captures.read_slots([slots[-1][:1]]).agg(F.max("snapshot_ts")).first()[0]
+        if logged is None or (logged.date(), logged.hour) < slots[-1]:  # the log is written after the data
+            return self.read_slots([slots[-1]]).agg(F.max("snapshot_ts")).first()[0]
+        return logged
+
+    def count(self) -> int:
+        """Row count, from the capture log."""
+        if not self.captures.exists():
+            return super().count()
+        return self.captures.read().agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+
+    def coverage(self) -> DataFrame:
+        """Row count, oldest and newest snapshot, from the capture log alone."""
+        return self.captures.read().agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("detail_rows"),
+                                        F.min("snapshot_ts").alias("oldest"), F.max("snapshot_ts").alias("newest"))
 
     def recent(self, hours: float) -> DataFrame:
         """Rows within ``hours`` of the newest snapshot; only those hours' partitions are read."""
@@ -199,7 +245,7 @@ class DetailStore(_PartitionedTable):
             return self.read()
         cutoff = newest - timedelta(hours=hours)
         kept = self.read_slots([s for s in slots if s >= (cutoff.date(), cutoff.hour)])
-        return kept.where(F.col("snapshot_ts") >= _ntz(cutoff)).select(*self.columns)
+        return kept.where(F.col("snapshot_ts") >= naive_literal(cutoff)).select(*self.columns)
 
     def append(self, batch: DataFrame, retain_hours: float = RETENTION_HOURS) -> bool:
         """Appends a batch of observations and applies retention.
@@ -225,7 +271,7 @@ class DetailStore(_PartitionedTable):
         newest = max(t for t in (newest_new, newest_old) if t is not None)
         cutoff = newest - timedelta(hours=retain_hours)
         touched = [s for s in batch_slots if s in set(stored)]
-        fresh = batch.where(F.col("snapshot_ts") >= _ntz(cutoff))
+        fresh = batch.where(F.col("snapshot_ts") >= naive_literal(cutoff))
         if touched:
             # By position, too: an interrupted commit may have stored an envelope in part.
             seen = self.read_slots(touched).select("ingest_key", "pos").distinct()
@@ -233,21 +279,23 @@ class DetailStore(_PartitionedTable):
         self._append(fresh)
         # New rows are all at or after the cut-off, so only partitions listed
         # before the write can expire.
-        self.expire(retain_hours, newest, stored)
-        self._rows = None  # counted from footers when next asked for
+        expired = self.expire(retain_hours, newest, stored)
+        written = {s for s in batch_slots if s >= (cutoff.date(), cutoff.hour)}
+        self.captures.refresh(self, sorted(written), written | set(stored) - set(expired), cutoff)
+        self._rows = None  # counted when next asked for
         return True
 
-    def expire(self, retain_hours: float = RETENTION_HOURS, newest=None, slots: list[tuple] | None = None) -> None:
+    def expire(self, retain_hours: float = RETENTION_HOURS, newest=None, slots: list[tuple] | None = None) -> list[tuple]:
         """Removes rows older than the newest snapshot minus ``retain_hours``.
 
         Hours before the cut-off's hour are wholly expired and dropped; the
         cut-off's own hour is rewritten with its remaining rows when it holds
-        expired ones.
+        expired ones. Returns the dropped hours.
         """
         slots = self.slots() if slots is None else slots
         newest = newest if newest is not None else self.newest(slots)
         if newest is None:
-            return
+            return []
         cutoff = newest - timedelta(hours=retain_hours)
         edge_slot = (cutoff.date(), cutoff.hour)
         # Every hour before the cut-off's hour is dropped by a fully static
@@ -255,15 +303,16 @@ class DetailStore(_PartitionedTable):
         expired = [s for s in slots if s < edge_slot]
         if edge_slot in slots:
             edge = self.read_slots([edge_slot])
-            old = F.col("snapshot_ts") < _ntz(cutoff)
+            old = F.col("snapshot_ts") < naive_literal(cutoff)
             n_old, n_left = edge.agg(F.count_if(old), F.count_if(~old)).first()
             if not n_left:
                 expired.append(edge_slot)  # a dynamic overwrite with no rows would replace nothing
             elif n_old:
                 # Dynamic overwrite stages the new files and swaps the partition
                 # only at job commit, so reading the same partition is safe.
-                self._overwrite(edge.where(F.col("snapshot_ts") >= _ntz(cutoff)))
+                self._overwrite(edge.where(F.col("snapshot_ts") >= naive_literal(cutoff)))
         self._drop(expired)
+        return expired
 
 
 class MetricStore(_PartitionedTable):

@@ -57,12 +57,12 @@ def read_metric_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_carrier_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The carrier dimension as (carrier_id bigint, name string).
 
-    The stored key is the id as decimal text; a key that is not an integer
-    matches no carrier.
+    The stored key is the id as decimal text; a key in any other form, such as
+    one with spaces or leading zeros, matches no carrier.
     """
     raw = read_parquet(spark, table_path(tables_dir, CARRIER_NAME_TABLE), CARRIER_NAMES)
     return raw.select(F.col("carrier_key").try_cast("bigint").alias("carrier_id"), "name") \
-        .where(F.col("carrier_id").isNotNull())
+        .where(F.col("carrier_id").cast("string") == F.col("carrier_key"))
 
 
 def read_route_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

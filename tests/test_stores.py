@@ -8,7 +8,7 @@ from fleetpulse.operators.rollup import snapshot_metrics
 from fleetpulse.sources.stores import DetailStore, MetricStore
 from fleetpulse.sources.tables import read_carriers_json
 from fleetpulse.sources.writers import write_carriers_json
-from tests.builders import SMALL_FLEET, observations
+from tests.builders import SMALL_FLEET, observations, ts
 
 T0 = datetime(2024, 3, 1, 7, 0)
 
@@ -110,3 +110,16 @@ def test_replay_completes_a_partly_stored_envelope(spark, scratch):
     store.append(whole.where("pos = 0"))
     store.append(whole)
     assert sorted(r.vehicle_id for r in store.read().collect()) == ["V0", "V1", "V2"]
+
+
+def test_capture_log_follows_the_detail_table(spark, scratch):
+    store = DetailStore(spark, f"{scratch}/detail")
+    day = lambda d, h, key: (ts(f"2024-03-{d:02} {h:02}:10:00"), "V1", 1, "A", "moving", key, 0)
+    for rows in ([day(1, 8, "a"), day(1, 9, "b")], [day(1, 8, "c")], [day(8, 8, "d")], [day(8, 9, "e")], [day(8, 8, "d")], [day(30, 1, "f")]):
+        store.append(observations(spark, rows))
+        held = {(r.ingest_key, r.snapshot_ts) for r in store.read().collect()}
+        assert {(r.ingest_key, r.snapshot_ts) for r in store.captures.read().collect()} == held
+        summary = store.coverage().first()
+        times = [t for _, t in held]
+        assert (summary.detail_rows, summary.oldest, summary.newest) == (len(held), min(times), max(times))
+        assert store.newest() == max(times) and store.rows == len(held)

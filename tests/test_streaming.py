@@ -3,6 +3,9 @@
 import json
 import os
 from collections import Counter
+from datetime import datetime, timedelta
+
+import pytest
 
 from fleetpulse.operators.activity import apply_retention, window_activity
 from fleetpulse.operators.parsing import parse_positions
@@ -11,6 +14,7 @@ from fleetpulse.schemas import OBSERVATION
 from fleetpulse.sources.stores import DetailStore, MetricStore
 from fleetpulse.sources.tables import read_parquet
 from fleetpulse.streaming.monitor import start_monitor, start_observation_stream
+from fleetpulse.streaming.reports import ReportingCycle, fold_captures, read_reports, start_reports
 from tests.builders import block, envelopes
 
 # Invented envelopes: a redelivery (k3 repeats k2), a late one (k4), one
@@ -31,6 +35,8 @@ def _land(root, rows):
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8") as fh:
             json.dump({"fecha_consulta": fecha, "posiciones": strings}, fh)
+        landed = 1_710_000_000 + int(key[5:8])  # one after the other, as a stream reads them
+        os.utime(path, (landed, landed))
 
 
 def _bag(df, cols):
@@ -97,3 +103,60 @@ def test_stream_reads_files_older_than_a_week(spark, scratch):
     os.utime(os.path.join(landing, FEED[1][0]), (month_ago, month_ago))
     start_monitor(spark, landing, **args).awaitTermination()
     assert {r.ingest_key for r in DetailStore(spark, f"{scratch}/detail").read().collect()} == {FEED[0][0], FEED[1][0]}
+
+
+def _plain_reports(spark, history):
+    """One cycle after another over plain rows, as each capture arrives."""
+    obs = [r for r in parse_positions(_batch(spark)).collect()]
+    keys = {(r.snapshot_ts, r.carrier_id, r.level, r.route) for r in history.collect()}
+    detail, out = [], set()
+    for key in sorted({r.ingest_key for r in obs}):
+        new = [r for r in obs if r.ingest_key == key]
+        detail += new
+        newest = max(r.snapshot_ts for r in detail)
+        detail = [r for r in detail if r.snapshot_ts >= newest - timedelta(hours=168)]
+        keys |= {(r.snapshot_ts, r.carrier_id, "carrier", None) for r in new}
+        keys |= {(r.snapshot_ts, r.carrier_id, "route", r.route) for r in new}
+        hour = [r for r in detail if r.snapshot_ts >= newest - timedelta(hours=1)]
+        span = (newest - min(r.snapshot_ts for r in detail)).total_seconds() / 3600
+        for carrier in {r.carrier_id for r in new + hour}:
+            mine = [r for r in new if r.carrier_id == carrier]
+            moving = sum(r.state == "moving" for r in mine)
+            seen = {r.vehicle_id for r in hour if r.carrier_id == carrier}
+            active = {r.vehicle_id for r in hour if r.carrier_id == carrier and r.state == "moving"}
+            out.add((key, carrier, new[0].snapshot_ts, len(detail), len(keys), span, len(mine) or None, moving if mine else None,
+                     round(100 * moving / len(mine), 1) if mine else None, len(seen) or None, len(active) if seen else None))
+    return out
+
+
+@pytest.mark.parametrize("files", [1, 3, 100])
+def test_every_capture_is_reported_as_it_landed(spark, scratch, files):
+    landing = f"{scratch}/landing"
+    history = snapshot_metrics(parse_positions(_batch(spark).where("ingest_key = 'feed/002.json'")))
+    args = dict(checkpoint=f"{scratch}/ckpt", detail_path=f"{scratch}/detail", metric_path=f"{scratch}/metrics",
+                reports_path=f"{scratch}/reports", history=history, max_files_per_trigger=files)
+    _land(landing, FEED[:4])
+    start_reports(spark, landing, **args).awaitTermination()
+    _land(landing, FEED[4:])
+    start_reports(spark, landing, **args).awaitTermination()  # restart from the checkpoint
+    got = [tuple(r) for r in read_reports(spark, f"{scratch}/reports").collect()]
+    assert len(got) == len(set(got)) and set(got) == _plain_reports(spark, history)
+
+
+def test_a_repeated_batch_changes_no_report(spark, scratch):
+    detail, metrics = DetailStore(spark, f"{scratch}/detail"), MetricStore(spark, f"{scratch}/metrics")
+    cycle = ReportingCycle(detail, metrics, f"{scratch}/reports")
+    cycle(_batch(spark).where("ingest_key < 'feed/003.json'"), 0)
+    later = _batch(spark).where("ingest_key >= 'feed/003.json'")
+    for _ in range(2):  # as after a failure between the reports and the commit
+        cycle(later, 1)
+    got = [tuple(r) for r in read_reports(spark, f"{scratch}/reports").collect()]
+    assert len(got) == len(set(got)) and set(got) == _plain_reports(spark, metrics.read().limit(0))
+
+
+def test_fold_follows_late_and_expired_captures():
+    t = lambda text: datetime.fromisoformat(f"2024-03-{text}:00")
+    moments = fold_captures([(t("01 00:00"), 5), (t("02 00:00"), 7)], [
+        ("a", t("08 00:00"), 3, 2), ("b", t("08 00:10"), 4, 0), ("c", t("01 00:00"), 9, 1), ("d", t("20 00:00"), 1, 1)], 10)
+    assert [(m[0], m[3], m[5], m[6]) for m in moments] == [
+        ("a", t("01 00:00"), 15, 12), ("b", t("02 00:00"), 14, 12), ("c", t("02 00:00"), 14, 13), ("d", t("20 00:00"), 1, 14)]
