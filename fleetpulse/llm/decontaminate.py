@@ -7,8 +7,9 @@ replaced still has hits where the replaced words fall on ignored positions. Arou
 hit the document is laid beside the item and the equal words are counted, so what
 counts in the end is the words, not the hash.
 
-Everything is DataFrame functions. The seeds of the benchmark are broadcast if
-there are few enough, and joined by a shuffle otherwise, with the same result.
+Everything is DataFrame functions. The seeds of the benchmark, each with the few
+words around it, are broadcast if they are small enough in bytes, and joined by a
+shuffle otherwise, with the same result.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ MIN_ITEM_WORDS = 9
 #: Words compared around a hit, and how many of them must be equal, in percent.
 CONTEXT = 16
 MIN_EQUAL_PCT = 75
-BROADCAST_SEEDS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def _seeds(hashed: Column) -> Column:
@@ -51,22 +52,23 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_equal_pct: int
     fewer than nine words, overlap with nothing. Repeated rows give one row.
     """
     items = benchmark.select("item_id", words(F.lower("text")).alias("item_words")).where(F.size("item_words") >= MIN_ITEM_WORDS).distinct()
-    seeds = saved(items.select("item_id", "item_words", F.inline(_seeds(hashes(F.col("item_words"))))).withColumnRenamed("at", "item_at"), "seeds")
-    if seeds.count() <= BROADCAST_SEEDS:
+    # The stretch of the item around each seed, moved inside the item.
+    size = F.least(F.lit(CONTEXT), F.size("item_words"))
+    start = F.greatest(F.lit(0), F.least(F.col("at") - 3, F.size("item_words") - size))
+    placed = items.select("item_id", "item_words", F.inline(_seeds(hashes(F.col("item_words")))))
+    seeds = saved(placed.select("item_id", "seed", (F.col("at") - start).alias("into"), F.slice("item_words", start + 1, size).alias("theirs")), "seeds")
+    if seeds.agg(F.coalesce(F.sum(F.octet_length(F.array_join("theirs", " ")) + 200), F.lit(0))).first()[0] <= BROADCAST_BYTES:
         seeds = F.broadcast(seeds)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words(F.lower("text")).alias("words"))
     rows = rows.select("doc_id", "words", _seeds(hashes(F.col("words"))).alias("seeds"))
     # The outer form: for the other, the optimizer adds a filter that computes all seeds once more.
     hits = rows.select("doc_id", "words", F.inline_outer("seeds")).join(seeds, "seed")
-    # The stretch of the item around the hit, moved inside the item, and the words beside it.
-    size = F.least(F.lit(CONTEXT), F.size("item_words"))
-    start = F.greatest(F.lit(0), F.least(F.col("item_at") - 3, F.size("item_words") - size))
-    beside = F.col("at") - F.col("item_at") + start
-    theirs = F.slice("item_words", start + 1, size)
+    # The document's words beside the stretch.
+    beside, size = F.col("at") - F.col("into"), F.size("theirs")
     # Before the document's first word there is nothing to compare.
     missing = F.greatest(F.lit(0), -beside)
     ours = F.concat(F.array_repeat(F.lit(""), missing), F.slice("words", F.greatest(beside, F.lit(0)) + 1, F.greatest(size - missing, F.lit(0))))
-    pairs = hits.select("doc_id", "item_id", size.alias("n_compared"), theirs.alias("theirs"), ours.alias("ours"))
+    pairs = hits.select("doc_id", "item_id", size.alias("n_compared"), "theirs", ours.alias("ours"))
     # Naming each side twice keeps the slices in the join's own stage, so its output rows stay short.
     equal = F.when(
         (F.size("theirs") > 0) & (F.size("ours") > 0), F.size(F.filter(F.zip_with("theirs", "ours", lambda a, b: a.eqNullSafe(b)), lambda same: same))

@@ -219,6 +219,19 @@ def test_benchmark_items_are_found_whichever_words_were_replaced(spark, n_words,
     assert sorted((r.doc_id, r.item_id, r.n_equal) for r in found) == [(k, 0, n_words - n_replaced) for k in range(len(replaced))]
 
 
+def test_long_benchmark_items(spark, monkeypatch):
+    """Made up: the table of seeds grows with an item's length, not with its square."""
+    rng = random.Random(9)
+    items = [" ".join(f"w{rng.randrange(50_000)}" for _ in range(2_000)) for _ in range(40)]
+    texts = [f"before {' '.join(x.split()[k * 40 : k * 40 + 20])} after" for k, x in enumerate(items)] + ["clean words only"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for limit in (decontaminate.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", limit)
+        found = decontaminate.benchmark_overlaps(docs, benchmark).collect()
+        assert {(r.doc_id, r.item_id, r.n_equal) for r in found} == {(k, k, 16) for k in range(40)}
+
+
 def test_personal_data(spark, docs, empty):
     # Invented personal data and secrets.
     secret = hashlib.sha1(b"made up").hexdigest()
