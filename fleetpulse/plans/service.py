@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.labels import label_id_name
-from fleetpulse.operators import activity, carriers as carrier_ops, dashboard, rollup, service, tracks
+from fleetpulse.operators import activity, carriers as carrier_ops, dashboard, rollup, service, spans, tracks
 from fleetpulse.plans import ingest, inputs
 from fleetpulse.sources.stores import DetailStore, work_dir
 from fleetpulse.sources.tables import read_carriers_json
@@ -36,6 +36,13 @@ def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.vehicle_trips(vehicle_tracks(spark, tables_dir))
 
 
+def vehicles_by_span(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Different vehicles per carrier over every span of days, answered from stored summaries."""
+    path = store_path or work_dir(spark, "vehicle-summaries")
+    spans.store_summaries(spans.summarise_vehicles(inputs.observations(spark, tables_dir)), path, "backlog")
+    return spans.vehicles_by_span(spans.read_summaries(spark, path))
+
+
 def carrier_vs_usual(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Each carrier's latest fleet and moving share against its usual at that hour."""
     return service.carrier_vs_usual(ingest.upsert_metrics(spark, tables_dir, store_path))

@@ -5,8 +5,9 @@ from collections import defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetpulse.operators import audit
+from fleetpulse.operators import audit, spans
 from fleetpulse.operators.ordered import prefix_aggregate
 from fleetpulse.plans import dashboard, detail, feed, history, ingest, inputs
 from tests.builders import observations
@@ -88,3 +89,20 @@ def test_prefix_scan_in_order_finds_nothing_late(spark, scratch, n):
     spark.range(n, numPartitions=7).selectExpr("lpad(id, 9, '0') AS key", "id AS value", "repeat('x', 50) AS other").write.parquet(path)
     rows = prefix_aggregate(spark.read.parquet(path), "key", "value").collect()
     assert len(rows) == n and not [r for r in rows if r.prefix is not None and r.prefix > r.value]
+
+
+def test_vehicles_by_span_within_five_percent(spark, sf001, scratch):
+    obs = inputs.observations(spark, sf001)
+    # Two batches that share days; the second is stored twice, as after a failure.
+    half = F.xxhash64("ingest_key") % 2 == 0
+    for batch, rows in (("a", obs.where(half)), ("b", obs.where(~half)), ("b", obs.where(~half))):
+        spans.store_summaries(spans.summarise_vehicles(rows), f"{scratch}/summaries", batch)
+    got = {(r.carrier_id, r.from_day, r.to_day): r for r in spans.vehicles_by_span(spans.read_summaries(spark, f"{scratch}/summaries")).collect()}
+    days = defaultdict(lambda: defaultdict(list))
+    for r in obs.select("carrier_id", F.to_date("snapshot_ts").alias("day"), "vehicle_id").collect():
+        days[r.carrier_id][r.day].append(r.vehicle_id)
+    want = {(c, a, b) for c, held in days.items() for a in held for b in held if a <= b}
+    assert set(got) == want
+    for (carrier, a, b), r in got.items():
+        seen = [v for day, vehicles in days[carrier].items() if a <= day <= b for v in vehicles]
+        assert r.observations == len(seen) and abs(r.vehicles_est - len(set(seen))) <= 0.05 * len(set(seen))

@@ -154,3 +154,23 @@ def test_map_sample_takes_all_or_exactly_n_without_repeats(spark):
     other = views.position_map(detail, names, "2024-03-01 08:00:00", n=5, seed=7).collect()
     assert {r.pos for r in other} != {r.pos for r in picked}
     assert all(r.color == "#2ecc71" and r.carrier_name.startswith("Carrier ") for r in picked)
+
+
+def test_no_gaps_over_a_clock_change(spark):
+    from fleetpulse.operators.audit import capture_gaps
+    # Clocks in Santiago change on 2024-04-07 and 2024-09-08; naive times don't.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        for day in ("2024-04-06", "2024-04-07", "2024-09-07", "2024-09-08"):
+            steps = f"SELECT timestamp_ntz'{day} 20:00:00' - interval '20' hour + make_dt_interval(0, 0, 10 * id) AS snapshot_ts FROM range(288)"
+            assert capture_gaps(spark.sql(steps)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_only_plain_decimal_carrier_keys_match(spark, scratch):
+    from fleetpulse.sources.tables import read_carrier_names
+    rows = [("7", "A"), ("07", "B"), (" 7", "C"), ("7.0", "D"), ("x", "E"), ("-3", "F"), ("12", None)]
+    spark.createDataFrame(rows, "carrier_key string, name string").write.parquet(f"{scratch}/carrier_names.parquet")
+    assert {tuple(r) for r in read_carrier_names(spark, scratch).collect()} == {(7, "A"), (-3, "F"), (12, None)}

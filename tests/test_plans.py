@@ -49,3 +49,12 @@ def test_upsert_reads_only_touched_dates(spark, scratch):
     store.load(snapshot_metrics(observations(spark, SMALL_FLEET + other)))
     files = store.read_slots([(date(2024, 3, 5),)]).inputFiles()
     assert files and all("snapshot_date=2024-03-05" in f for f in files)
+
+
+def test_trailing_hour_reads_only_its_hours(spark, sf001):
+    from fleetpulse.plans import detail
+    from fleetpulse.plans.landing import detail_store
+    store = detail_store(spark, sf001)
+    for df in (detail.window_activity(spark, sf001), detail.vehicle_activity(spark, sf001)):
+        hours = {f.split("snapshot_date=")[1].rsplit("/", 1)[0] for f in df.inputFiles()}
+        assert 1 <= len(hours) <= 2 < len(store.slots()) and "posiciones" not in _plan(df)
