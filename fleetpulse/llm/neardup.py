@@ -40,6 +40,7 @@ PERMUTATIONS = 36
 BAND_VALUES = 3
 BUCKET_ROWS = 20_000
 CLUSTER_BYTES = 24 << 20
+BROADCAST_GROUPS = 500_000
 
 _SEEDS = mix(np.arange(1, 2 * PERMUTATIONS + 1, dtype=np.uint64))
 _SKETCH = "doc_id long, text_key long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
@@ -71,10 +72,15 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT, id_col:
     members = classes.select(F.col("first.doc_id").alias("node"), F.col("first.text_key").alias("text_key")).join(clusters, "node")
     links = _links(rows, members, threshold_pct)
     # Rows of one id with different texts connect the classes of these texts.
-    same_id = usable.join(classes.select(*same_set, "first"), same_set).select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b"))
+    placed = usable.join(classes.select(*same_set, F.col("first.doc_id").alias("node")), same_set).select("doc_id", "node")
+    several = placed.groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last")
+    same_id = placed.join(several, "doc_id").select(F.col("node").alias("a"), "b")
+    # Only classes are connected; their members, who may be many, join at the end.
     groups = connected_components(links.union(same_id.where("a != b")))
-    groups = groups.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "component_id")
-    out = sketches.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
+    labelled = classes.select(*same_set, F.col("first.doc_id").alias("node")).join(groups, "node", "left")
+    labelled = labelled.select(*same_set, F.coalesce("component", "node").alias("component_id"))
+    by_id = usable.join(labelled, same_set).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    out = sketches.select("doc_id", "n_shingles").join(by_id, "doc_id", "left")
     component = F.coalesce("component_id", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
@@ -119,18 +125,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _by_task(rows: DataFrame, weight: str, limit: int, total: int) -> DataFrame:
+def _by_task(rows: DataFrame, weight: str, limit: int) -> DataFrame:
     """Add ``task``: equal for the rows of one ``group`` that one task compares.
 
     Groups heavier than the limit are cut into blocks by node, and each row goes
-    to a task for every pair of blocks that holds its own. The limit is at least
-    a 10,000th of the total, so the table of heavy groups has at most 10,000 rows
-    and can be broadcast.
+    to a task for every pair of blocks that holds its own. The table of heavy
+    groups is broadcast while it has at most ``BROADCAST_GROUPS`` rows.
     """
-    limit = max(limit, total // 10_000)
     heavy = rows.groupBy("group").agg(F.sum(F.expr(weight)).alias("weight")).where(F.col("weight") > limit)
-    heavy = heavy.select("group", F.ceil(2 * F.col("weight") / limit).cast("int").alias("blocks"))
-    rows = rows.join(F.broadcast(heavy), "group", "left").withColumn("block", F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))))
+    heavy = saved(heavy.select("group", F.ceil(2 * F.col("weight") / limit).cast("int").alias("blocks")), "heavy-groups")
+    if heavy.count() <= BROADCAST_GROUPS:
+        heavy = F.broadcast(heavy)
+    rows = rows.join(heavy, "group", "left").withColumn("block", F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))))
     others = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))
     task = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
     return rows.withColumn("other", others).withColumn("task", task).drop("group", "blocks", "block", "other")
@@ -138,8 +144,7 @@ def _by_task(rows: DataFrame, weight: str, limit: int, total: int) -> DataFrame:
 
 def _candidates(classes: DataFrame) -> DataFrame:
     rows = classes.select(F.col("first.doc_id").alias("node"), "signature", F.explode("bands").alias("group"))
-    total = classes.count() * 2 * PERMUTATIONS // BAND_VALUES
-    rows = _by_task(rows, "1", BUCKET_ROWS, total)
+    rows = _by_task(rows, "1", BUCKET_ROWS)
     return rows.repartition(partitions(rows.sparkSession), "task").mapInArrow(_compare_signatures, "a long, b long")
 
 
@@ -200,8 +205,7 @@ def _compare_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _links(rows: DataFrame, members: DataFrame, threshold_pct: int) -> DataFrame:
     texts = rows.join(members.withColumnRenamed("node", "doc_id"), ["doc_id", "text_key"])
     texts = saved(texts.select(F.col("component").alias("group"), F.col("doc_id").alias("node"), "text"), "cluster-texts")
-    total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    texts = _by_task(texts, "octet_length(text)", CLUSTER_BYTES, total)
+    texts = _by_task(texts, "octet_length(text)", CLUSTER_BYTES)
     return texts.repartition(partitions(rows.sparkSession), "task").mapInArrow(_compare_sets(threshold_pct), "a long, b long")
 
 
