@@ -13,6 +13,10 @@ MAX_PAUSE_HOURS = 1
 SERVICE = ["carrier_id", "route", "direction"]
 
 
+TRACK_COLUMNS = ["vehicle_id", "gps_ts", *SERVICE, "lat", "lon", "speed"]
+REPORT_ORDER = ["ingest_key", "pos", "block"]
+
+
 def vehicle_tracks(classified: DataFrame) -> DataFrame:
     """Every GPS point that the accepted position strings hold, one per plate and GPS time.
 
@@ -20,6 +24,16 @@ def vehicle_tracks(classified: DataFrame) -> DataFrame:
     blocks gives a point if its GPS time and position are valid, whatever its
     age. Of a point reported more than once the last report stays.
     """
+    return last_reports(reported_points(classified)).select(*TRACK_COLUMNS)
+
+
+def last_reports(points: DataFrame) -> DataFrame:
+    """One row per plate and GPS time, the last report of it."""
+    return latest_by(points, ["vehicle_id", "gps_ts"], REPORT_ORDER)
+
+
+def reported_points(classified: DataFrame) -> DataFrame:
+    """Every report of a GPS point, with its place in the feed (``REPORT_ORDER``)."""
     def point(fields, block):
         at = block * BLOCK_FIELDS
         return F.struct(
@@ -31,10 +45,9 @@ def vehicle_tracks(classified: DataFrame) -> DataFrame:
     # Inside the generator each string is split once, not once per field.
     points = F.flatten(F.transform(F.array(F.split("raw", ";", -1)), lambda fields: F.array(
         *[point(fields, block) for block in range(len(SPEED_FIELDS))])))
-    found = accepted.select("vehicle_id", *SERVICE, "ingest_key", "pos", F.inline(points)) \
-        .where(F.col("gps_ts").isNotNull() & on_globe(F.col("lat"), F.col("lon")))
-    return latest_by(found, ["vehicle_id", "gps_ts"], ["ingest_key", "pos", "block"]) \
-        .select("vehicle_id", "gps_ts", *SERVICE, "lat", "lon", "speed")
+    found = accepted.select("vehicle_id", *SERVICE, "ingest_key", "pos", F.inline(points))
+    return found.where(F.col("gps_ts").isNotNull() & on_globe(F.col("lat"), F.col("lon"))) \
+        .select(*TRACK_COLUMNS, *REPORT_ORDER)
 
 
 def _runs(rows: DataFrame, keys: list[str], start: str, end: str, first: str, last: str,
@@ -56,10 +69,11 @@ def _runs(rows: DataFrame, keys: list[str], start: str, end: str, first: str, la
         .withColumn("gap_km", F.when(F.col("goes_on"), km).otherwise(0.0)).drop("before", "goes_on")
 
 
-def vehicle_trips(tracks: DataFrame, max_pause_hours: float = MAX_PAUSE_HOURS) -> DataFrame:
+def vehicle_trips(tracks: DataFrame, max_pause_hours: float = MAX_PAUSE_HOURS, counted: tuple[str, ...] = ()) -> DataFrame:
     """Longest runs of a vehicle's points on one carrier, route and direction.
 
-    Points at most ``max_pause_hours`` apart belong together. Points are first
+    Points at most ``max_pause_hours`` apart belong together. Boolean columns
+    named in ``counted`` become the number of a trip's points where they hold. Points are first
     joined to stretches within each clock hour, then the few stretches of a
     vehicle to trips, so no task sorts all points of a busy plate.
     """
@@ -71,13 +85,14 @@ def vehicle_trips(tracks: DataFrame, max_pause_hours: float = MAX_PAUSE_HOURS) -
         F.min("gps_ts").alias("start_ts"), F.max("gps_ts").alias("end_ts"),
         F.min_by("point", "gps_ts").alias("first"), F.max_by("point", "gps_ts").alias("last"),
         F.count(F.lit(1)).alias("points"), F.sum("gap_km").alias("km"), F.max("speed").alias("speed_peak"),
+        *[F.count_if(c).alias(c) for c in counted],
     ).drop("run")
     joined = _runs(stretches, ["vehicle_id"], "start_ts", "end_ts", "first", "last", max_pause_hours)
     return joined.groupBy("vehicle_id", "run").agg(
         F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
         *[F.first(c).alias(c) for c in SERVICE],
         F.sum("points").alias("points"), F.sum(F.col("km") + F.col("gap_km")).alias("km"),
-        F.max("speed_peak").alias("speed_peak"),
+        F.max("speed_peak").alias("speed_peak"), *[F.sum(c).alias(c) for c in counted],
     ).drop("run")
 
 

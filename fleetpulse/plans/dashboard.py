@@ -1,11 +1,17 @@
 """Every dashboard dataset under one shared filter."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import dashboard as views
-from fleetpulse.plans import inputs
+from fleetpulse.plans import ingest, inputs
 from fleetpulse.plans.inputs import DASHBOARD_AS_OF, MAP_AS_OF
+from fleetpulse.sources.stores import saved, work_dir
+
+PUBLISHED = "view string, carrier_id bigint, route string, snapshot_ts timestamp_ntz, hour int, rank int, label string, " \
+    "carriers bigint, total bigint, moving bigint, not_moving bigint, pct_moving double"
 
 
 def dashboard_datasets(metrics: DataFrame, detail: DataFrame, carriers: DataFrame, as_of,
@@ -39,3 +45,32 @@ def dashboard_views(spark: SparkSession, tables_dir: str, as_of=DASHBOARD_AS_OF,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def publish_dashboard(spark: SparkSession, tables_dir: str, as_of=MAP_AS_OF, hours: float = 24,
+                      work: str | None = None) -> DataFrame:
+    """Stores detail, metrics and carrier names, then publishes every board, ranking and chart from them.
+
+    One row per row of each view, under common columns; those a view lacks are null.
+    Only the look-back's dates of the metric table are read, once for all views.
+    """
+    _, metrics, names = ingest.store_outputs(spark, tables_dir, work or work_dir(spark, "dashboard"))
+    recent = saved(metrics.since(datetime.fromisoformat(str(as_of)) - timedelta(hours=hours)), "look-back")
+    # The boards have one row per carrier or route, few enough to number in one task.
+    board = F.row_number().over(Window.orderBy(F.desc("total"), "snapshot_ts", "carrier_id", "route"))
+    carriers = views.carrier_board(recent, names, as_of, hours).withColumn("route", F.lit(None).cast("string"))
+    sets = {
+        "kpis": views.fleet_kpis(recent, as_of, hours),
+        "carriers": carriers.withColumn("rank", board),
+        "routes": views.route_board(recent, names, as_of, hours).withColumn("rank", board),
+        "top_fleet": views.top_routes_by_fleet(recent, names, as_of, hours),
+        "top_activity": views.top_routes_by_activity(recent, names, as_of, hours),
+        "series": views.activity_series(recent, names, as_of, hours),
+        "heatmap": views.hourly_heatmap(recent, names).withColumnRenamed("pct_moving_mean", "pct_moving"),
+    }
+    published = spark.createDataFrame([], PUBLISHED)
+    for name, rows in sets.items():
+        rows = rows.withColumnRenamed("carrier_label", "label").withColumn("view", F.lit(name))
+        published = published.unionByName(rows.select(*[F.col(f.name).cast(f.dataType) for f in published.schema if f.name in rows.columns]),
+                                          allowMissingColumns=True)
+    return published

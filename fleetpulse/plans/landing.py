@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,11 @@ BATCH_HOURS = 96
 _landed: dict[tuple, str] = {}
 
 
-def land_feed(store: DetailStore, envelopes: DataFrame, batch_hours: float = BATCH_HOURS,
-              retain_hours: float = RETENTION_HOURS) -> None:
-    """Appends a backlog of envelopes in the order of arrival.
-
-    Each batch holds the envelopes that landed within ``batch_hours``, so only
-    one batch is held at a time, and rows past the retention expire after it.
-    """
+def arrival_batches(envelopes: DataFrame, batch_hours: float = BATCH_HOURS) -> Iterator[DataFrame]:
+    """A backlog of envelopes cut into batches that landed within ``batch_hours``, in order of arrival."""
     span = envelopes.agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last")).first()
     if span.first is None:
-        store.append(parse_positions(envelopes), retain_hours)
+        yield envelopes
         return
     start = span.first
     while start <= span.last:
@@ -33,11 +29,20 @@ def land_feed(store: DetailStore, envelopes: DataFrame, batch_hours: float = BAT
         since = F.col("landed_at") >= naive_literal(start)
         if start == span.first:
             since = since | F.col("landed_at").isNull()
-        store.append(parse_positions(envelopes.where(since & F.coalesce(F.col("landed_at") < naive_literal(end), F.lit(True)))),
-                     retain_hours)
+        yield envelopes.where(since & F.coalesce(F.col("landed_at") < naive_literal(end), F.lit(True)))
         start = end
 
 
+def land_feed(store: DetailStore, envelopes: DataFrame, batch_hours: float = BATCH_HOURS,
+              retain_hours: float = RETENTION_HOURS) -> None:
+    """Appends a backlog of envelopes in the order of arrival.
+
+    Only one batch is held at a time, and rows past the retention expire after it.
+    """
+    for batch in arrival_batches(envelopes, batch_hours):
+        store.append(parse_positions(batch), retain_hours)
+
+
 def detail_store(spark: SparkSession, tables_dir: str) -> DetailStore:
     """The detail table of a feed, landed by the session's first job that needs it.
 

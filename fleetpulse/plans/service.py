@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.labels import label_id_name
-from fleetpulse.operators import activity, carriers as carrier_ops, dashboard, rollup, service, spans, tracks
+from fleetpulse.operators import activity, dashboard, rollup, service, spans, streets, tracks
+from fleetpulse.operators.parsing import classify_positions
 from fleetpulse.plans import ingest, inputs
-from fleetpulse.sources.stores import DetailStore, work_dir
-from fleetpulse.sources.tables import read_carriers_json
-from fleetpulse.sources.writers import write_carriers_json
+from fleetpulse.plans.landing import arrival_batches
+from fleetpulse.sources.accounts import ServiceAccount
+from fleetpulse.sources.stores import work_dir
 
 
 def carrier_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,6 +37,34 @@ def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.vehicle_trips(vehicle_tracks(spark, tables_dir))
 
 
+def daily_service(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Service delivered per day, carrier and route, stored by day and mended when captures land late."""
+    account = ServiceAccount(spark, store_path or work_dir(spark, "service-account"))
+    for batch in arrival_batches(inputs.envelopes(spark, tables_dir)):
+        account.add(tracks.reported_points(classify_positions(batch)))
+    return account.read()
+
+
+def route_deviations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with their points off the streets where other vehicles of the route drive."""
+    return streets.route_deviations(vehicle_tracks(spark, tables_dir))
+
+
+def street_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed per map square and hour of day, beside the square's own mean."""
+    return streets.street_speeds(vehicle_tracks(spark, tables_dir))
+
+
+def find_depots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terminals and depots: places where several vehicles mostly stand."""
+    return streets.find_depots(vehicle_tracks(spark, tables_dir))
+
+
+def forecast_fleet(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Expected vehicles per carrier and hour of the newest day, beside the usual and the actual."""
+    return service.forecast_fleet(ingest.upsert_metrics(spark, tables_dir, store_path))
+
+
 def vehicles_by_span(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Different vehicles per carrier over every span of days, answered from stored summaries."""
     path = store_path or work_dir(spark, "vehicle-summaries")
@@ -56,12 +85,9 @@ def publish_fleet_status(spark: SparkSession, tables_dir: str, as_of=inputs.MAP_
     name and its vehicles in the detail table's trailing hour.
     """
     root = work or work_dir(spark, "status")
-    rows = ingest.append_observations(spark, tables_dir, f"{root}/detail")
-    metrics = ingest.upsert_metrics(spark, tables_dir, f"{root}/metrics")
-    write_carriers_json(carrier_ops.infer_carrier_names(rows, inputs.catalog(spark, tables_dir)), f"{root}/names")
-    names = read_carriers_json(spark, f"{root}/names")
-    recent = DetailStore(spark, f"{root}/detail").recent(activity.WINDOW_HOURS)
-    latest = rollup.latest_per_carrier(dashboard.lookback(metrics, as_of, hours))
+    detail, metrics, names = ingest.store_outputs(spark, tables_dir, root)
+    recent = detail.recent(activity.WINDOW_HOURS)
+    latest = rollup.latest_per_carrier(dashboard.lookback(metrics.read(), as_of, hours))
     status = latest.join(names, "carrier_id", "left").join(activity.window_activity(recent), "carrier_id", "left")
     return status.select(
         "carrier_id", label_id_name(F.col("carrier_id"), F.col("name")).alias("label"), "snapshot_ts", "total", "moving",

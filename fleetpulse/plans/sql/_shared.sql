@@ -112,4 +112,19 @@ points AS (
 tracks AS (
   SELECT vehicle_id, gps_ts, carrier_id, route, direction, lat, lon, speed FROM points
   WHERE gps_ts IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180
-  QUALIFY row_number() OVER (PARTITION BY vehicle_id, gps_ts ORDER BY ingest_key DESC, pos DESC, block DESC) = 1)
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, gps_ts ORDER BY ingest_key DESC, pos DESC, block DESC) = 1),
+steps AS (
+  SELECT *, lag(gps_ts) OVER w AS t0, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0,
+         coalesce(lag((carrier_id, route, direction)) OVER w = (carrier_id, route, direction)
+                  AND gps_ts - lag(gps_ts) OVER w <= INTERVAL 1 HOUR, false) AS goes_on
+  FROM tracks WINDOW w AS (PARTITION BY vehicle_id ORDER BY gps_ts)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY vehicle_id ORDER BY gps_ts) AS trip,
+         CASE WHEN goes_on THEN 2 * 6371 * asin(sqrt(least(1, sin(radians(lat - lat0) / 2) ** 2
+           + cos(radians(lat0)) * cos(radians(lat)) * sin(radians(lon - lon0) / 2) ** 2))) ELSE 0 END AS km
+  FROM steps),
+trips AS (
+  SELECT vehicle_id, min(gps_ts) AS start_ts, max(gps_ts) AS end_ts, any_value(carrier_id) AS carrier_id,
+         any_value(route) AS route, any_value(direction) AS direction, count(*) AS points, sum(km) AS km,
+         max(speed) AS speed_peak
+  FROM numbered GROUP BY vehicle_id, trip)

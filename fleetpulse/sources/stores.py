@@ -26,7 +26,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/fleetpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """The rows written once to the shared work folder and read back, so that later
+    steps neither compute them again nor depend on tables that change meanwhile."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _PARTITION_TYPES = {DATE_COLUMN: T.DateType(), HOUR_COLUMN: T.IntegerType()}
 _PARTITION_VALUES = {DATE_COLUMN: lambda: F.to_date("snapshot_ts"), HOUR_COLUMN: lambda: F.hour("snapshot_ts")}
 
@@ -354,6 +362,11 @@ class MetricStore(_PartitionedTable):
         self._append(dedup_metrics(history.select(*self.columns)))
         self._rows = None
 
+    def since(self, cutoff: datetime) -> DataFrame:
+        """Rows of snapshots at or after ``cutoff``; only those dates are read."""
+        recent = self.read_slots([s for s in self.slots() if s[0] >= cutoff.date()])
+        return recent.where(F.col("snapshot_ts") >= naive_literal(cutoff)).select(*self.columns)
+
     def deduplicate(self) -> None:
         """Rewrites every date so the stored table holds one row per key."""
         self._overwrite(dedup_metrics(self.read()))

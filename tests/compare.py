@@ -49,5 +49,16 @@ def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     return f"spark {sum(a.values())} rows, duckdb {sum(b.values())} rows\nonly spark: {only_a}\nonly duckdb: {only_b}"
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return _norm(a) == _norm(b)
+
+
 def same(spark_rows, duck_rows) -> bool:
-    return normalise(spark_rows) == normalise(duck_rows)
+    """Equal rows in any order; sums may differ in their last digits."""
+    if normalise(spark_rows) == normalise(duck_rows):
+        return True
+    # A value halfway between two rounded ones can fall to either side: pair the rows instead.
+    a, b = (sorted(rows, key=lambda r: [str(_norm(v)) for v in r if not isinstance(v, float)]) for rows in (spark_rows, duck_rows))
+    return len(a) == len(b) and all(len(x) == len(y) and all(map(_close, x, y)) for x, y in zip(a, b))
