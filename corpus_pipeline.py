@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir), works on all documents that the one
 before kept, and returns those it keeps; its result is stored as Parquet and read
-as the next one's documents. Rows that share a doc_id stay or go together.
+as the next one's documents. Rows that share a doc_id stay or go together; those
+without one get an id from their text first, so that they are judged like all others.
 """
 
 from __future__ import annotations
@@ -21,6 +22,13 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Fills missing ids with negative ones made from the text; equal texts share one."""
+    kind = docs.schema["doc_id"].dataType
+    made = -1 - F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit((1 << 31) - 1))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made.cast(kind)))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return _without(docs, quality.judge_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")).where("not kept"))
@@ -58,7 +66,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents table, each stored before the next begins."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    docs = with_ids(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     for name, stage in STAGES[:-1]:
         docs = saved(stage(spark, docs, tables_dir), name)
     return STAGES[-1][1](spark, docs, tables_dir)

@@ -23,7 +23,7 @@ from fleetpulse.llm.words import hashes, let, window_starts, words
 #: Positions of the words that count; the words between them may differ. Together they
 #: hit every item of 9 to 16 words of which 75 percent are left, whichever were replaced.
 MASKS = ((0, 1, 3, 4), (0, 2, 3, 5), (0, 1, 2, 6, 7, 8))
-#: Shorter items are too common as ordinary phrases.
+#: Shorter items are too common as ordinary phrases: only a document that is such an item, word for word, holds it.
 MIN_ITEM_WORDS = 9
 #: Words compared around a hit, and how many of them must be equal, in percent.
 CONTEXT = 16
@@ -41,6 +41,13 @@ def _seeds(hashed: Column) -> Column:
     return let(hashed, lambda w: F.concat(*(under(mask, number, w) for number, mask in enumerate(MASKS))))
 
 
+def _whole(hashed: Column) -> Column:
+    """Hash of all words of a short text, in the form of ``_seeds``; nothing for others."""
+    short = (F.size(hashed) > 0) & (F.size(hashed) < MIN_ITEM_WORDS)
+    seed = F.struct(F.xxhash64(F.lit(len(MASKS)), hashed).alias("seed"), F.lit(0).alias("at"))
+    return F.filter(F.array(seed), lambda _: short)
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_equal_pct: int = MIN_EQUAL_PCT) -> DataFrame:
     """Documents and the benchmark items of which they hold a passage.
 
@@ -48,19 +55,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_equal_pct: int
     compares words lower-cased. Returns one row for each pair: doc_id, item_id,
     n_equal (the most equal words around a hit) and n_compared (of how many). A
     pair counts if, of the 16 words around a hit (or the whole item, if shorter), at
-    least ``min_equal_pct`` percent are equal. Null and empty texts, and items of
-    fewer than nine words, overlap with nothing. Repeated rows give one row.
+    least ``min_equal_pct`` percent are equal. An item of fewer than nine words
+    counts only where it is the whole document. Null and empty texts overlap with
+    nothing. Repeated rows give one row.
     """
-    items = benchmark.select("item_id", words(F.lower("text")).alias("item_words")).where(F.size("item_words") >= MIN_ITEM_WORDS).distinct()
+    items = benchmark.select("item_id", words(F.lower("text")).alias("item_words")).distinct()
     # The stretch of the item around each seed, moved inside the item.
     size = F.least(F.lit(CONTEXT), F.size("item_words"))
     start = F.greatest(F.lit(0), F.least(F.col("at") - 3, F.size("item_words") - size))
-    placed = items.select("item_id", "item_words", F.inline(_seeds(hashes(F.col("item_words")))))
+    hashed = hashes(F.col("item_words"))
+    placed = items.select("item_id", "item_words", F.inline(F.when(F.size("item_words") >= MIN_ITEM_WORDS, _seeds(hashed)).otherwise(_whole(hashed))))
     seeds = saved(placed.select("item_id", "seed", (F.col("at") - start).alias("into"), F.slice("item_words", start + 1, size).alias("theirs")), "seeds")
     if seeds.agg(F.coalesce(F.sum(F.octet_length(F.array_join("theirs", " ")) + 200), F.lit(0))).first()[0] <= BROADCAST_BYTES:
         seeds = F.broadcast(seeds)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words(F.lower("text")).alias("words"))
-    rows = rows.select("doc_id", "words", _seeds(hashes(F.col("words"))).alias("seeds"))
+    rows = rows.select("doc_id", "words", let(hashes(F.col("words")), lambda w: F.concat(_seeds(w), _whole(w))).alias("seeds"))
     # The outer form: for the other, the optimizer adds a filter that computes all seeds once more.
     hits = rows.select("doc_id", "words", F.inline_outer("seeds")).join(seeds, "seed")
     # The document's words beside the stretch.

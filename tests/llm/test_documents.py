@@ -219,6 +219,13 @@ def test_benchmark_items_are_found_whichever_words_were_replaced(spark, n_words,
     assert sorted((r.doc_id, r.item_id, r.n_equal) for r in found) == [(k, 0, n_words - n_replaced) for k in range(len(replaced))]
 
 
+def test_short_benchmark_items_are_found_as_whole_documents(spark):
+    texts = ["What is  the capital?", "what is the capital? nobody knows", "what was the capital?", "", None, "four"]
+    benchmark = spark.createDataFrame([(0, "what is the capital?"), (1, ""), (2, None), (3, "four")], "item_id long, text string")
+    found = decontaminate.benchmark_overlaps(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id, r.n_equal, r.n_compared) for r in found.collect()} == {(0, 0, 4, 4), (5, 3, 1, 1)}
+
+
 def test_long_benchmark_items(spark, monkeypatch):
     """Made up: the table of seeds grows with an item's length, not with its square."""
     rng = random.Random(9)
