@@ -69,7 +69,9 @@ class ServiceAccount:
         self.pause = max_pause_hours
 
     def read(self) -> DataFrame:
-        return self.account.read()
+        """The whole account: day, carrier_id, route, trips, vehicles, km, hours, speed_kmh."""
+        account = self.account.read()
+        return account.select("day", *account.drop("day").columns)
 
     def add(self, reports: DataFrame) -> None:
         """Lands a batch of reported points (``tracks.reported_points``)."""
