@@ -16,7 +16,7 @@ from fleetpulse.functions.labels import (
 )
 from fleetpulse.functions.times import hours_ago, whole_minutes_between
 from fleetpulse.operators.rollup import filter_level, latest_per_carrier, latest_per_route
-from fleetpulse.schemas import LEVEL_CARRIER, LEVEL_ROUTE
+from fleetpulse.schemas import LEVEL_CARRIER, LEVEL_ROUTE, METRIC_COLUMNS
 
 LOOKBACK_PRESETS_HOURS = (1, 3, 6, 12, 24, 72, 168)
 DEFAULT_LOOKBACK_HOURS = 24
@@ -68,6 +68,22 @@ def with_names(df: DataFrame, carriers: DataFrame) -> DataFrame:
     return df.join(carriers.select("carrier_id", "name"), "carrier_id", "left")
 
 
+def board_rows(metrics: DataFrame, min_fleet: int = MIN_FLEET) -> DataFrame:
+    """The few rows of the metric history that decide every board and ranking.
+
+    For each carrier and each of its routes: the newest row, and the newest one of at
+    least ``min_fleet`` vehicles. A look-back has no end, so the newest row in it is
+    the newest of all, or none: ``fleet_kpis``, the boards, the composition and both
+    rankings return the same from these rows as from all, for any clock and look-back.
+    ``metrics`` has one row per metric key.
+    """
+    rest = [c for c in METRIC_COLUMNS if c not in ("carrier_id", "level", "route", "snapshot_ts", "ingest_key")]
+    row = F.struct("snapshot_ts", "ingest_key", *rest)
+    newest = F.array(F.max(row), F.max(F.when(F.col("total") >= min_fleet, row)))
+    picked = metrics.groupBy("carrier_id", "level", "route").agg(F.array_distinct(F.array_compact(newest)).alias("rows"))
+    return picked.select("carrier_id", "level", "route", F.inline("rows")).select(*METRIC_COLUMNS)
+
+
 LABEL_STYLES = {"id_name": label_id_name, "short": label_short, "long": label_long}
 
 

@@ -52,19 +52,21 @@ def publish_dashboard(spark: SparkSession, tables_dir: str, as_of=MAP_AS_OF, hou
     """Stores detail, metrics and carrier names, then publishes every board, ranking and chart from them.
 
     One row per row of each view, under common columns; those a view lacks are null.
-    Only the look-back's dates of the metric table are read, once for all views.
+    Boards and rankings read the stored newest rows alone; the series and the heatmap
+    read the look-back's dates of the metric table, once for both.
     """
     _, metrics, names = ingest.store_outputs(spark, tables_dir, work or work_dir(spark, "dashboard"))
     recent = saved(metrics.since(datetime.fromisoformat(str(as_of)) - timedelta(hours=hours)), "look-back")
+    newest = metrics.boards.read()
     # The boards have one row per carrier or route, few enough to number in one task.
     board = F.row_number().over(Window.orderBy(F.desc("total"), "snapshot_ts", "carrier_id", "route"))
-    carriers = views.carrier_board(recent, names, as_of, hours).withColumn("route", F.lit(None).cast("string"))
+    carriers = views.carrier_board(newest, names, as_of, hours).withColumn("route", F.lit(None).cast("string"))
     sets = {
-        "kpis": views.fleet_kpis(recent, as_of, hours),
+        "kpis": views.fleet_kpis(newest, as_of, hours),
         "carriers": carriers.withColumn("rank", board),
-        "routes": views.route_board(recent, names, as_of, hours).withColumn("rank", board),
-        "top_fleet": views.top_routes_by_fleet(recent, names, as_of, hours),
-        "top_activity": views.top_routes_by_activity(recent, names, as_of, hours),
+        "routes": views.route_board(newest, names, as_of, hours).withColumn("rank", board),
+        "top_fleet": views.top_routes_by_fleet(newest, names, as_of, hours),
+        "top_activity": views.top_routes_by_activity(newest, names, as_of, hours),
         "series": views.activity_series(recent, names, as_of, hours),
         "heatmap": views.hourly_heatmap(recent, names).withColumnRenamed("pct_moving_mean", "pct_moving"),
     }

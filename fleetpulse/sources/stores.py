@@ -14,7 +14,9 @@ it needs:
   the table's size, span and newest snapshot need no scan of it.
 * The **metric history** is upserted: the touched dates are read, merged
   with the new rows keeping the last-written row per metric key, and
-  written back with dynamic partition overwrite. Nothing expires.
+  written back with dynamic partition overwrite. Nothing expires. On request, a
+  small table beside it keeps the newest row of every carrier and route, which is
+  all that the boards read.
 
 Writes go through Spark's commit protocol; a date partition is dropped with a
 static ``INSERT OVERWRITE ... PARTITION`` of no rows. One writer per table is
@@ -33,8 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.functions.times import naive_literal
+from fleetpulse.operators.dashboard import MIN_FLEET, board_rows
 from fleetpulse.operators.rollup import dedup_metrics, union_metrics
-from fleetpulse.schemas import CAPTURE, METRIC, METRIC_COLUMNS, OBSERVATION, OBSERVATION_COLUMNS
+from fleetpulse.schemas import CAPTURE, METRIC, METRIC_COLUMNS, METRIC_KEY, OBSERVATION, OBSERVATION_COLUMNS
 from fleetpulse.sources.tables import path_exists, read_parquet
 
 DATE_COLUMN = "snapshot_date"
@@ -323,12 +326,47 @@ class DetailStore(_PartitionedTable):
         return expired
 
 
+class BoardTable:
+    """The rows of a metric history that decide the boards (``operators.dashboard.board_rows``)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> DataFrame:
+        return read_parquet(self.spark, self.path, METRIC).select(*METRIC_COLUMNS)
+
+    def update(self, new: DataFrame, history: DataFrame) -> None:
+        """Takes in metric rows that ``history`` holds by now; doing so twice changes nothing."""
+        stored = self.read()
+        # A capture written again may have fewer vehicles than it was kept for. An
+        # earlier one then takes its place, which only the history knows.
+        versions = union_metrics(stored, new).groupBy(*METRIC_KEY).agg(
+            F.max("total").alias("most"), F.max_by("total", "ingest_key").alias("last"))
+        shrunk = versions.where((F.col("most") >= MIN_FLEET) & (F.col("last") < MIN_FLEET)) \
+            .select("carrier_id", "level", F.col("route").alias("_route")).distinct()
+        rows = union_metrics(stored, new)
+        if not shrunk.isEmpty():
+            again = history.join(shrunk, ["carrier_id", "level"]).where(F.col("route").eqNullSafe(F.col("_route")))
+            rows = union_metrics(rows, again)
+        # Dynamic overwrite swaps the folders at commit, so reading the same table is safe.
+        board_rows(dedup_metrics(rows)).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("level").parquet(self.path)
+
+
 class MetricStore(_PartitionedTable):
-    """Metric history, one row per metric key, partitioned by capture date."""
+    """Metric history, one row per metric key, partitioned by capture date.
+
+    With ``boards`` every write also updates the table of newest rows, ``self.boards``.
+    """
 
     schema = METRIC
     columns = METRIC_COLUMNS
 
+    def __init__(self, spark: SparkSession, path: str, boards: bool = False):
+        super().__init__(spark, path)
+        self.boards = BoardTable(spark, f"{self.path}/_boards") if boards else None
+
     def upsert(self, new: DataFrame, dates: list[date] | None = None) -> None:
         """Merges new rows, keeping the last-written row per metric key.
 
@@ -348,6 +386,8 @@ class MetricStore(_PartitionedTable):
             stored = self.read_slots(slots).select(*self.columns)
             before = stored.count() if self._rows is not None else None
             self._overwrite(dedup_metrics(union_metrics(stored, new)))
+            if self.boards:
+                self.boards.update(new, self.read())
             if before is not None:
                 self._rows += self.read_slots(slots).count() - before
         finally:
@@ -360,6 +400,8 @@ class MetricStore(_PartitionedTable):
             self.upsert(history)
             return
         self._append(dedup_metrics(history.select(*self.columns)))
+        if self.boards:
+            self.boards.update(self.read(), self.read())
         self._rows = None
 
     def since(self, cutoff: datetime) -> DataFrame:
