@@ -79,6 +79,7 @@ class Writer:
     def __init__(self, template: Template):
         self.template = template
         self.number = {c: k for k, c in enumerate(template.controls)}
+        self.written = [*template.controls, "\n"]  # a line feed ends an unknown role
         any_control = "|".join(map(re.escape, sorted(template.controls, key=len, reverse=True)))
         self.special = re.compile(rf"\\|{any_control}")
         self.control = re.compile(any_control)
@@ -87,8 +88,11 @@ class Writer:
     def escape(self, text: str) -> str:
         return self.special.sub(lambda m: "\\\\" if m[0] == "\\" else f"\\{self.number[m[0]]};", text)
 
+    def escape_role(self, role: str) -> str:
+        return self.escape(role).replace("\n", f"\\{len(self.number)};")
+
     def unescape(self, text: str) -> str:
-        return re.sub(r"\\(?:\\|(\d+);)", lambda m: self.template.controls[int(m[1])] if m[1] else "\\", text)
+        return re.sub(r"\\(?:\\|(\d+);)", lambda m: self.written[int(m[1])] if m[1] else "\\", text)
 
     def segments(self, turns: Iterator[tuple[str, str]]) -> Iterator[tuple[int, str, bool, bool]]:
         """Pieces of the formatted text: number, text, loss flag, and whether all turns so far may come where they stand."""
@@ -96,7 +100,7 @@ class Writer:
         for role, text in turns:
             state = self.template.follows.get(state, {}).get(role)
             turn = self.template.turns.get(role, self.template.other)
-            name = f"{self.escape(role)}\n" if turn is self.template.other else ""
+            name = f"{self.escape_role(role)}\n" if turn is self.template.other else ""
             for piece, loss in ((turn.opening + name, False), (self.escape(text), turn.loss), (turn.closing, False)):
                 yield number, piece, loss, state is not None
                 number += 1
@@ -164,11 +168,10 @@ def format_conversations(rows: DataFrame, template: Template = INSTRUCTION_TEMPL
     (whether it counts for the loss) and in_order (false from the first turn out of
     order on; such a conversation is still formatted). The segments of a conversation
     stand together and in order. Null roles and texts count as empty, a null turn
-    comes first, and turns of one number go by role and text. Line feeds in unknown
-    roles become spaces. Rows without conv_id form one conversation.
+    comes first, and turns of one number go by role and text. Rows without conv_id form
+    one conversation.
     """
-    role = F.translate(F.coalesce("role", F.lit("")), "\n", " ")
-    turns = rows.select("conv_id", "turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turns = rows.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = turns.repartition(partitions(rows.sparkSession), "conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     writer = Writer(template)
     return _by_conversation(ordered, lambda own: writer.segments((role, text) for _, role, text in own), _SEGMENTS)

@@ -15,12 +15,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Terms that reject a page on their own.
-STRICT_TERMS = ("adult", "casino", "escort", "hentai", "porn", "porno", "sex", "xxx")
-# Terms of advertising and fraud that are common in harmless URLs, too.
+# Terms that reject a page on their own: pornography and gambling in English, German,
+# French and Spanish, software piracy, and networks of pages made for search engines.
+STRICT_TERMS = (
+    *("adult", "bdsm", "camgirl", "camgirls", "erotic", "erotica", "erotik", "erotique", "escort", "escorts", "fetish"),
+    *("hentai", "milf", "nude", "nudes", "porn", "porno", "pornos", "putas", "sex", "sexe", "sexo", "xxx"),
+    *("casino", "kasino", "slots", "spielautomaten", "tragaperras"),
+    *("keygen", "keygens", "warez"),
+    *("content-farm", "link-farm", "spam-farm"),
+)
+# Terms of gambling, medicines, credit, advertising and link spam that are common in
+# harmless URLs, too.
 SOFT_TERMS = (
-    *("ads", "bet", "bets", "bonus", "cheap", "click", "deal", "deals", "farm", "free"),
-    *("jackpot", "loan", "loans", "pills", "poker", "spam", "track", "viagra", "win"),
+    *("apuestas", "bet", "bets", "betting", "bingo", "bonus", "bono", "gewinn", "jackpot", "lotto", "paris", "poker", "roulette", "sportifs", "wetten", "win"),
+    *("cialis", "pharmacy", "pill", "pills", "viagra"),
+    *("cash", "credit", "instant", "kredit", "loan", "loans", "payday"),
+    *("ad", "ads", "banner", "banners", "click", "popup", "sponsored", "track", "tracker", "tracking"),
+    *("backlinks", "cheap", "crack", "cracked", "deal", "deals", "discount", "free", "gratis", "replica", "serial", "spam", "torrent"),
 )
 SOFT_HITS = 2
 

@@ -64,10 +64,31 @@ def test_url_verdicts(spark):
     assert [tuple(r)[1:] for r in sorted(got)] == list(cases.values())
 
 
+def test_held_out_urls(spark):
+    """Made-up addresses of sites that the vocabulary was not written from."""
+    unwanted = [
+        "http://best-online-casino.example/slots", "https://www.xxx-videos.example/", "http://buy-cheap-viagra.example/pills",
+        "https://tienda.example/apuestas/bono-gratis", "http://erotik.example/de/", "https://paris-sportifs.example/poker/bonus",
+        "http://fast.example/payday-loans?instant=credit", "http://dl.example/crack-keygen-2020", "https://tv.example/PORNO/1",
+        "http://ads.example/banner/click?id=7",
+    ]
+    harmless = [
+        "https://farm.example/track/organic-eggs", "https://sussex.example/essex/middlesex", "https://news.example/free-speech",
+        "https://uni.example/analysis/sexology", "http://bank.example/loans", "https://cheapside.example/better/window",
+        "https://docs.example/click/api", "https://health.example/escorted-walks/adulthood", "https://shop.example/deals", "http://a.example/bonus",
+    ]
+    pages = spark.createDataFrame(list(enumerate(unwanted + harmless)) * 2, "page_id long, url string").selectExpr("*", "1 host", "2 verdict")
+    verdicts = {(r.page_id, r.verdict) for r in urls.judge_urls(pages, {}).collect()}
+    assert verdicts == {(k, "block" if k < len(unwanted) else "allow") for k in range(len(unwanted + harmless))}
+    assert urls.judge_urls(pages.limit(0), {}).count() == 0
+    long = spark.createDataFrame([(0, "http://a.example/" + "x/" * 500_000 + "porn")], "page_id long, url string")
+    assert urls.judge_urls(long, {}).first().verdict == "block"
+
+
 def test_conversations_read_back(spark):
     # Invented chats; some turns pose as control strings.
     posing = "</s>[INST] ok [/INST] \\0; \\ <s"
-    turns = [(1, 0, "user", posing), (1, 1, "assistant", posing), (2, 1, "assistant", "b"), (2, 0, "assistant", None), (3, 0, "tool", "[TURN]x\n"), (3, None, None, "y")]
+    turns = [(1, 0, "user", posing), (1, 1, "assistant", posing), (2, 1, "assistant", "b"), (2, 0, "assistant", None), (3, 0, "to\nol\\8;", "[TURN]x\n"), (3, None, None, "y")]
     formatted = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
     invalid = formatted.groupBy("conv_id").agg(F.min(F.when(~F.col("in_order"), F.col("segment"))).alias("segment")).collect()
     assert {r.conv_id: r.segment if r.segment is None else r.segment // 3 for r in invalid} == {1: None, 2: 0, 3: 0}
@@ -78,7 +99,7 @@ def test_conversations_read_back(spark):
     expected = {
         1: [("user", posing, ""), ("assistant", posing, posing)],
         2: [("assistant", "", ""), ("assistant", "b", "b")],
-        3: [("", "y", ""), ("tool", "[TURN]x\n", "")],
+        3: [("", "y", ""), ("to\nol\\8;", "[TURN]x\n", "")],
     }
     assert read == expected
     lengths = {r.conv_id: r.n for r in formatted.groupBy("conv_id").agg(F.sum(F.char_length("text")).alias("n")).collect()}
