@@ -64,8 +64,8 @@ def test_url_verdicts(spark):
     assert [tuple(r)[1:] for r in sorted(got)] == list(cases.values())
 
 
-def test_held_out_urls(spark):
-    """Made-up addresses of sites that the vocabulary was not written from."""
+def test_unwanted_and_harmless_urls(spark):
+    """Made-up addresses, written together with the vocabulary: examples, not a measure of its accuracy."""
     unwanted = [
         "http://best-online-casino.example/slots", "https://www.xxx-videos.example/", "http://buy-cheap-viagra.example/pills",
         "https://tienda.example/apuestas/bono-gratis", "http://erotik.example/de/", "https://paris-sportifs.example/poker/bonus",
