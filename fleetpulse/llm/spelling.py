@@ -11,6 +11,10 @@ The edit lies on one side of the shared bigram. The other side is therefore
 equal, which fixes the bigram's position, and so is one half of the edited side.
 Both are part of the key that pivots and prefixes are joined on, so a frequent
 bigram does not pair all words that hold it. Every candidate is verified.
+
+Tables of words are small as compressed files, yet have a row for every word. All
+joins of them are therefore merge joins: a broadcast would gather the vocabulary in
+the driver.
 """
 
 from __future__ import annotations
@@ -187,7 +191,7 @@ def near_words(words: DataFrame) -> DataFrame:
     probes = spread.mapInArrow(_index(common, words_with, only_pivots=True), schema)
     index = spread.mapInArrow(_index(common, words_with, only_pivots=False), schema).toDF("key", "near", "near_last")
     close = (F.col("last") <= F.col("near_last")) & (F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    found = probes.join(index, "key").where(close).select("word", "near")
+    found = probes.join(index.hint("merge"), "key").where(close).select("word", "near")
     return found.select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))).alias("p")).select("p.*").distinct()
 
 
@@ -200,7 +204,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     steps = saved(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = saved(steps.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        moved = saved(steps.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         steps = moved.select("word", "root")
         if moved.where("moved").isEmpty():
             return steps
@@ -216,9 +220,9 @@ def group_spellings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words give no rows.
     """
     words = saved(count_words(docs, id_col, text_col), "words")
-    pairs = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    pairs = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = pairs.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    judged = words.join(best, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(-F.col("best.less") >= 2 * F.col("n"), F.col("best")).alias("best"))
+    judged = words.join(best.hint("merge"), "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(-F.col("best.less") >= 2 * F.col("n"), F.col("best")).alias("best"))
     forms = saved(judged.select("word", F.col("best.near").alias("form"), "n", "n_near", (-F.col("best.less")).alias("form_n")), "forms")
     roots = _roots(forms.where("form IS NOT NULL"))
-    return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

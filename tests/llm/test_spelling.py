@@ -74,6 +74,13 @@ def test_groups_match_plain_version(docs, rows):
     assert any(r[1] and r[1] != r[2] for r in want)
 
 
+def test_vocabulary_is_never_broadcast(docs, capsys):
+    spelling.near_words(spelling.count_words(docs)).explain()
+    spelling.group_spellings(docs).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_pivots_are_the_rarest_pair():
     rng = random.Random(6)
     for _ in range(300):
