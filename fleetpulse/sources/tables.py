@@ -45,7 +45,13 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def read_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed feed envelopes: ingest_key, fecha_consulta, posiciones, landed_at."""
+    """Landed feed envelopes: ingest_key, fecha_consulta, posiciones, landed_at.
+
+    An envelope is close to a megabyte of text, and Spark's vectorized reader holds
+    4,096 rows of a file at a time. From here on the session therefore reads tables
+    with lists or structs row by row; flat tables are read as before.
+    """
+    spark.conf.set("spark.sql.parquet.enableNestedColumnVectorizedReader", "false")
     return read_parquet(spark, table_path(tables_dir, FEED_ENVELOPES), ENVELOPE)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from fleetpulse.operators.parsing import classify_positions, parse_positions, rejected_positions
 from fleetpulse.operators.audit import envelope_audit
+from fleetpulse.sources.tables import read_envelopes
 from tests.builders import block, blocks, envelopes
 
 # (position string, expected reason or None, state, current, max, min, avg, age, carrier, route)
@@ -100,3 +101,12 @@ def test_envelope_audit_counts_and_redelivery(spark):
     assert (rows["k4"]["valid"], rows["k4"]["rejected"], rows["k4"]["late_min"]) == (False, 1, None)
     assert rows["k5"]["n_strings"] == 0 and rows["k6"]["redelivery"] is True
     assert rows["k1"]["late_min"] == 90
+
+
+def test_stored_envelopes_are_read_row_by_row(spark, scratch, capsys):
+    # A batch of some thousand envelopes would hold gigabytes of text.
+    envelopes(spark, [("k1", "20240301080000", [block()], None)]).write.parquet(f"{scratch}/feed_envelopes.parquet")
+    stored = read_envelopes(spark, scratch)
+    stored.explain("formatted")
+    assert "Batched: false" in capsys.readouterr().out
+    assert [r.posiciones for r in stored.collect()] == [[block()]]
