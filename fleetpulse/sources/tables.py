@@ -50,9 +50,12 @@ def read_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     An envelope is close to a megabyte of text, and Spark's vectorized reader holds
     4,096 rows of a file at a time. From here on the session therefore reads tables
     with lists or structs row by row; flat tables are read as before.
+
+    One file can hold a feed of many hours in a single part that Spark can't split,
+    so the envelopes are dealt out again: parsing them is most of a job's work.
     """
     spark.conf.set("spark.sql.parquet.enableNestedColumnVectorizedReader", "false")
-    return read_parquet(spark, table_path(tables_dir, FEED_ENVELOPES), ENVELOPE)
+    return read_parquet(spark, table_path(tables_dir, FEED_ENVELOPES), ENVELOPE).repartition("ingest_key")
 
 
 def read_metric_history(spark: SparkSession, tables_dir: str) -> DataFrame:

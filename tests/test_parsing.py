@@ -110,3 +110,12 @@ def test_stored_envelopes_are_read_row_by_row(spark, scratch, capsys):
     stored.explain("formatted")
     assert "Batched: false" in capsys.readouterr().out
     assert [r.posiciones for r in stored.collect()] == [[block()]]
+
+
+def test_stored_envelopes_are_dealt_out_before_parsing(spark, scratch, capsys):
+    # Spark can't split the single part of a file among tasks.
+    envelopes(spark, [("k1", "20240301080000", [block()], None)]).write.parquet(f"{scratch}/feed_envelopes.parquet")
+    parsed = parse_positions(read_envelopes(spark, scratch))
+    parsed.explain()
+    assert "hashpartitioning(ingest_key" in capsys.readouterr().out
+    assert parsed.count() == 1
