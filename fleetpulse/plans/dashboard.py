@@ -36,8 +36,11 @@ def dashboard_datasets(metrics: DataFrame, detail: DataFrame, carriers: DataFram
 
 def dashboard_views(spark: SparkSession, tables_dir: str, as_of=DASHBOARD_AS_OF, hours: float = 24,
                     carrier_ids=(), map_as_of=MAP_AS_OF) -> DataFrame:
-    """All dashboard datasets as one long table: (view, row) with each row as JSON."""
-    sets = dashboard_datasets(inputs.history(spark, tables_dir), inputs.detail(spark, tables_dir),
+    """All dashboard datasets as one long table: (view, row) with each row as JSON.
+
+    Ten views read the metric history, so its clean-up to one row per key is stored first.
+    """
+    sets = dashboard_datasets(saved(inputs.history(spark, tables_dir), "history"), inputs.detail(spark, tables_dir),
                               inputs.carriers(spark, tables_dir), as_of, hours, carrier_ids, map_as_of)
     parts = [df.select(F.lit(name).alias("view"), F.to_json(F.struct(*df.columns)).alias("row"))
              for name, df in sets.items()]

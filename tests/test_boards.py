@@ -5,7 +5,10 @@ from datetime import datetime, timedelta
 
 from fleetpulse.operators import dashboard
 from fleetpulse.operators.rollup import dedup_metrics, derive_ratios
+from fleetpulse.plans.dashboard import dashboard_views
+from fleetpulse.schemas import METRIC
 from fleetpulse.sources.stores import MetricStore
+from tests.builders import ts
 from tests.test_streaming import _bag
 
 START = datetime(2024, 3, 1)
@@ -48,3 +51,11 @@ def test_a_rewritten_capture_gives_way_to_an_earlier_one(spark, scratch):
     store.load(_metrics(spark, [(0, 1, "A", 7, 1, "k1"), (10, 1, "A", 6, 2, "k2")]))
     store.upsert(_metrics(spark, [(10, 1, "A", 4, 3, "k3")]))
     assert {(r.ingest_key, r.total) for r in store.boards.read().collect()} == {("k1", 7), ("k3", 4)}
+
+
+def test_dashboard_views_clean_the_history_once(spark, scratch):
+    row = (ts("2025-03-04 05:00:00"), 1, "carrier", None, 6, 3, 3, 50.0, "k1")
+    spark.createDataFrame([row], METRIC).write.parquet(f"{scratch}/metric_history.parquet")
+    views = dashboard_views(spark, scratch)
+    assert not any("metric_history.parquet" in path for path in views.inputFiles())
+    assert {"data_staleness", "fleet_kpis", "carrier_board"} <= {r.view for r in views.collect()}
