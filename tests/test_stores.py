@@ -123,3 +123,26 @@ def test_capture_log_follows_the_detail_table(spark, scratch):
         times = [t for _, t in held]
         assert (summary.detail_rows, summary.oldest, summary.newest) == (len(held), min(times), max(times))
         assert store.newest() == max(times) and store.rows == len(held)
+
+
+def test_append_uses_the_callers_copy_and_what_it_knows(spark, scratch, monkeypatch):
+    store = DetailStore(spark, f"{scratch}/detail")
+    store.append(observations(spark, SMALL_FLEET))
+    batch = observations(spark, [(T0 + timedelta(hours=2), "V1", 1, "A", "moving", "k-next", 0)]).persist()
+
+    def unneeded(*_):
+        raise AssertionError("a second copy of the batch, or another listing of the table")
+
+    with monkeypatch.context() as m:
+        m.setattr(type(batch), "persist", unneeded)
+        m.setattr(store, "slots", unneeded)
+        store.append(batch)
+        m.setattr(store, "_append", unneeded)
+        try:
+            store.append(batch)
+        except AssertionError:
+            pass
+    batch.unpersist()
+    assert store._known is None  # after a failure the table is listed again
+    store.append(batch)
+    assert store.rows == store.read().count() == 9
