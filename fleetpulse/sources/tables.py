@@ -16,6 +16,7 @@ FEED_ENVELOPES = "feed_envelopes"
 METRIC_HISTORY = "metric_history"
 CARRIER_NAME_TABLE = "carrier_names"
 ROUTE_CATALOG_TABLE = "route_catalog"
+PLAIN_READS = {"parquet.hadoop.vectored.io.enabled": "false"}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -37,11 +38,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
             return False
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
     """Parquet with a declared schema; a missing path gives an empty frame."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).options(**options).parquet(path)
 
 
 def read_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,11 +52,16 @@ def read_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     4,096 rows of a file at a time. From here on the session therefore reads tables
     with lists or structs row by row; flat tables are read as before.
 
+    The position strings of a whole file are often one column chunk of 100 MB and
+    more. Parquet's vectored reads ask for one array of that size, which an executor
+    can lack although enough memory is free; plain reads take it in small pieces.
+
     One file can hold a feed of many hours in a single part that Spark can't split,
     so the envelopes are dealt out again: parsing them is most of a job's work.
     """
     spark.conf.set("spark.sql.parquet.enableNestedColumnVectorizedReader", "false")
-    return read_parquet(spark, table_path(tables_dir, FEED_ENVELOPES), ENVELOPE).repartition("ingest_key")
+    feed = read_parquet(spark, table_path(tables_dir, FEED_ENVELOPES), ENVELOPE, **PLAIN_READS)
+    return feed.repartition("ingest_key")
 
 
 def read_metric_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,3 +119,15 @@ def test_stored_envelopes_are_dealt_out_before_parsing(spark, scratch, capsys):
     parsed.explain()
     assert "hashpartitioning(ingest_key" in capsys.readouterr().out
     assert parsed.count() == 1
+
+
+def test_envelopes_are_read_in_small_pieces(spark, scratch):
+    envelopes(spark, [("k1", "20240301080000", [block()], None)]).write.parquet(f"{scratch}/feed_envelopes.parquet")
+    # Pieces of no bytes can't be read. A reader that takes a whole column at once ignores their size.
+    spark.conf.set("parquet.read.allocation.size", "0")
+    try:
+        with pytest.raises(Exception, match="by zero"):
+            read_envelopes(spark, scratch).collect()
+    finally:
+        spark.conf.unset("parquet.read.allocation.size")
+    assert read_envelopes(spark, scratch).count() == 1
