@@ -1,9 +1,9 @@
 """Timestamp parsing and differences.
 
 All timestamps are naive wall-clock values (``timestamp_ntz``). Parsing goes
-through ``try_make_timestamp_ntz`` from matched digit groups, so no session
-time zone or daylight-saving rule can shift a value, and a malformed or
-impossible date gives null instead of failing the job. Differences are
+straight from matched digit groups to that type, so no session time zone or
+daylight-saving rule can shift a value, and a malformed or impossible date
+gives null instead of failing the job. Differences are
 computed from calendar days and time of day for the same reason (a
 ``timestamp_diff`` on naive values goes through the session time zone).
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 CAPTURE_PATTERN = r"^\d{14}$"
 
 # GPS time of a transmission: d-M-yyyy H:m:s, zero padding optional.
-GPS_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2}:\d{1,2}$"
+GPS_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}:\d{1,2}:\d{1,2})$"
 
 _EPOCH_DATE = "1970-01-01"
 
@@ -37,8 +37,8 @@ def parse_capture_time(text: Column) -> Column:
 
 def parse_gps_time(text: Column) -> Column:
     """``d-M-yyyy H:m:s`` text to timestamp_ntz, null when invalid."""
-    p = F.split(text, r"[-: ]")
-    return _make(text.rlike(GPS_PATTERN), p[2], p[1], p[0], p[3], p[4], p[5])
+    year_first = F.regexp_replace(text, GPS_PATTERN, "$3-$2-$1 $4")
+    return F.when(text.rlike(GPS_PATTERN), year_first.try_cast("timestamp_ntz"))
 
 
 def epoch_micros(ts: Column) -> Column:

@@ -34,16 +34,11 @@ def envelope_times(envelopes: DataFrame) -> DataFrame:
 def explode_positions(envelopes: DataFrame) -> DataFrame:
     """One row per position string of every envelope whose capture time parses.
 
-    Columns: ingest_key, snapshot_ts, pos (0-based list index), raw and f
-    (the string split on ``;``, empty fields kept). A null list yields
-    nothing. The split happens inside the generator, so it runs once per
-    string however many fields are read from it later.
+    Columns: ingest_key, snapshot_ts, pos (0-based list index) and raw. A null
+    list yields nothing.
     """
     timed = envelope_times(envelopes).where(F.col("snapshot_ts").isNotNull())
-    split = F.transform("posiciones", lambda s: F.struct(
-        s.alias("raw"), F.split(F.coalesce(s, F.lit("")), ";", -1).alias("f")))
-    return timed.select("ingest_key", "snapshot_ts", F.posexplode(split).alias("pos", "e")) \
-        .select("ingest_key", "snapshot_ts", "pos", F.col("e.raw").alias("raw"), F.col("e.f").alias("f"))
+    return timed.select("ingest_key", "snapshot_ts", F.posexplode("posiciones").alias("pos", "raw"))
 
 
 def classify_positions(envelopes: DataFrame, max_age_min: float = MAX_AGE_MIN,
@@ -54,22 +49,26 @@ def classify_positions(envelopes: DataFrame, max_age_min: float = MAX_AGE_MIN,
     rule it breaks (see ``REJECT_REASONS``). The typed fields are produced by
     an ``inline`` generator: the optimizer cannot push the ``reason`` filter
     below it, so the text parsing runs once per string instead of once per
-    use.
+    use. The fields are decoded inside ``transform``: written out in the stage's
+    generated code they make a method too long for the JVM to compile, and the
+    whole stage is then interpreted, several times slower.
     """
-    rows = explode_positions(envelopes)
-    f = F.col("f")
-    leaf = F.struct(
-        F.size(f).alias("n_fields"),
-        *[strict_double(F.get(f, i)).alias(f"s{k}") for k, i in enumerate(SPEED_FIELDS)],
-        parse_gps_time(F.get(f, 0)).alias("gps_ts"),
-        F.get(f, 1).alias("vehicle_id"),
-        truncate_to_long(strict_double(F.get(f, 6))).alias("carrier_id"),
-        F.get(f, 7).alias("route"),
-        F.get(f, 8).alias("direction"),
-        strict_double(F.get(f, 2)).alias("lat"),
-        strict_double(F.get(f, 3)).alias("lon"),
-    )
-    typed = rows.select("ingest_key", "snapshot_ts", "pos", "raw", F.inline(F.array(leaf)))
+    def leaf(f):
+        return F.struct(
+            F.size(f).alias("n_fields"),
+            *[strict_double(F.get(f, i)).alias(f"s{k}") for k, i in enumerate(SPEED_FIELDS)],
+            parse_gps_time(F.get(f, 0)).alias("gps_ts"),
+            F.get(f, 1).alias("vehicle_id"),
+            truncate_to_long(strict_double(F.get(f, 6))).alias("carrier_id"),
+            F.get(f, 7).alias("route"),
+            F.get(f, 8).alias("direction"),
+            strict_double(F.get(f, 2)).alias("lat"),
+            strict_double(F.get(f, 3)).alias("lon"),
+        )
+
+    fields = F.split(F.coalesce("raw", F.lit("")), ";", -1)
+    typed = explode_positions(envelopes).select(
+        "ingest_key", "snapshot_ts", "pos", "raw", F.inline(F.transform(F.array(fields), leaf)))
     speeds = [F.col(f"s{k}") for k in range(len(SPEED_FIELDS))]
     n_valid = sum((s.isNotNull().cast("int") for s in speeds), F.lit(0))
     # Python-style left-to-right sum over the valid speeds; a skipped slot adds 0.0.

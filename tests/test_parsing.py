@@ -1,9 +1,12 @@
 """Position-string parsing: wire-format edge cases and the quarantine law."""
 
+import re
+
 import pytest
 
 from fleetpulse.operators.parsing import classify_positions, parse_positions, rejected_positions
 from fleetpulse.operators.audit import envelope_audit
+from fleetpulse.operators.tracks import reported_points
 from fleetpulse.sources.tables import read_envelopes
 from tests.builders import block, blocks, envelopes
 
@@ -131,3 +134,11 @@ def test_envelopes_are_read_in_small_pieces(spark, scratch):
     finally:
         spark.conf.unset("parquet.read.allocation.size")
     assert read_envelopes(spark, scratch).count() == 1
+
+
+@pytest.mark.parametrize("job", [parse_positions, lambda env: reported_points(classify_positions(env))])
+def test_the_jvm_compiles_the_generated_code(spark, capsys, job):
+    # HotSpot interprets methods over 8,000 bytes for good, which makes parsing several times slower.
+    job(envelopes(spark, [("k1", "20240301080000", [block()], None)])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
